@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from telemetra import defaults
+from telemetra.functions.stats import percent, rounded_mean
 from telemetra.schema import LIVE_COLUMNS
 
 # Arrival order of topic messages.
@@ -36,7 +37,7 @@ def live_kpis(live: DataFrame) -> DataFrame:
     """Events, mean speed (0 when there are none) and distinct active vehicles."""
     return live.agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.coalesce(F.round(F.avg("speed"), 2), F.lit(0.0)).alias("avg_speed"),
+        F.coalesce(rounded_mean("speed", 2), F.lit(0.0)).alias("avg_speed"),
         F.count_distinct("vehicle_id").alias("active_vehicles"),
     )
 
@@ -50,7 +51,7 @@ def delay_rate(live: DataFrame) -> DataFrame:
         F.count_if(F.col("delay_flag")).alias("delay_count"),
         F.when(
             F.count("delay_flag") > 0,
-            F.round(F.count_if(F.col("delay_flag")) / F.count(F.lit(1)) * 100, 1),
+            F.round(percent(F.count_if(F.col("delay_flag")), F.count(F.lit(1))), 1),
         ).alias("delay_pct"),
     )
 
@@ -79,7 +80,7 @@ def status_distribution(live: DataFrame) -> DataFrame:
     total = live.filter(F.col("status").isNotNull()).select(F.count(F.lit(1))).scalar()
     return (
         status_counts(live)
-        .withColumn("pct", F.col("count") / total * 100)
+        .withColumn("pct", percent(F.col("count"), total))
         .orderBy(F.desc("count"), "status")
     )
 
@@ -96,7 +97,7 @@ def delay_distribution(
     return (
         flagged.groupBy(label.alias("label"))
         .agg(F.count(F.lit(1)).alias("count"))
-        .withColumn("pct", F.col("count") / total * 100)
+        .withColumn("pct", percent(F.col("count"), total))
         .orderBy(F.desc("count"), "label")
     )
 
@@ -111,7 +112,7 @@ def vehicle_speed_delays(live: DataFrame) -> DataFrame:
         live.filter(F.col("vehicle_id").isNotNull())
         .groupBy("vehicle_id")
         .agg(
-            F.round(F.avg("speed"), 2).alias("avg_speed"),
+            rounded_mean("speed", 2).alias("avg_speed"),
             F.round(F.max("speed"), 2).alias("max_speed"),
             F.round(F.min("speed"), 2).alias("min_speed"),
             F.count_if(F.col("delay_flag")).alias("delays"),
@@ -140,7 +141,7 @@ def speed_histogram(live: DataFrame, bins: int = defaults.HISTOGRAM_BINS) -> Dat
         F.struct(
             F.min("speed").alias("lo"),
             F.max("speed").alias("hi"),
-            F.round(F.avg("speed"), 1).alias("mean"),
+            rounded_mean("speed", 1).alias("mean"),
         )
     ).scalar()
     lo, hi = stats.getField("lo"), stats.getField("hi")
@@ -168,8 +169,8 @@ def positioned(live: DataFrame) -> DataFrame:
 def geo_extent(live: DataFrame) -> DataFrame:
     """Mean position and coordinate ranges of positioned events, 4 decimals."""
     return positioned(live).agg(
-        F.round(F.avg("latitude"), 4).alias("center_latitude"),
-        F.round(F.avg("longitude"), 4).alias("center_longitude"),
+        rounded_mean("latitude", 4).alias("center_latitude"),
+        rounded_mean("longitude", 4).alias("center_longitude"),
         F.round(F.max("latitude") - F.min("latitude"), 4).alias("latitude_range"),
         F.round(F.max("longitude") - F.min("longitude"), 4).alias("longitude_range"),
     )

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from telemetra import defaults
+from telemetra.functions.stats import percent, rounded_mean
 
 
 def _keys(by: Sequence[str] | None) -> list[str]:
@@ -24,7 +25,7 @@ def _keys(by: Sequence[str] | None) -> list[str]:
 
 
 def _rounded_avg(c: str, digits: int) -> Column:
-    return F.round(F.avg(c), digits)
+    return rounded_mean(c, digits)
 
 
 def fleet_summary_columns(approximate: bool = False, rsd: float = defaults.DISTINCT_RSD) -> list[Column]:
@@ -183,7 +184,7 @@ def vehicle_performance(events: DataFrame, by: Sequence[str] | None = None) -> D
         )
         .withColumn(
             "delay_percentage",
-            F.round(F.col("delayed_updates") / F.col("total_updates") * 100, 2),
+            F.round(percent(F.col("delayed_updates"), F.col("total_updates")), 2),
         )
         .orderBy(*keys, F.desc("total_updates"), F.asc_nulls_first("vehicle_id"), F.asc_nulls_first("driver_name"))
     )
