@@ -37,19 +37,25 @@ def work_root(spark: SparkSession) -> str:
         if current:
             root = current
     if not root:
-        root = tempfile.mkdtemp(prefix="telemetra-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="telemetra-"))
+        root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")
 
 
+# Session setting naming the current run; jobs of different runs never share
+# a folder or a checkpoint.
+RUN_SETTING = "telemetra.run"
+
+
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
-    """A stable folder for one job over given inputs.
+    """A stable folder for one job over given inputs within one run.
 
-    The same job over the same inputs always gets the same folder, so a rerun
-    resumes from its checkpoint; other inputs get another folder.
+    The same job over the same inputs in the same run (``telemetra.run``)
+    always gets the same folder, so a rerun resumes from its checkpoint; other
+    inputs or another run get another folder.
     """
-    digest = hashlib.sha1("\x00".join(inputs).encode("utf-8")).hexdigest()[:12]
+    run = spark.conf.get(RUN_SETTING, "")
+    digest = hashlib.sha1("\x00".join((run, *inputs)).encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/telemetra/{job}-{digest}"
 
 
