@@ -34,10 +34,13 @@ from telemetra.schema import (
 def _parsed_struct(messages: DataFrame, schema, keep: list[str]) -> DataFrame:
     text = F.col("value").cast("string")
     parsed = F.when(is_json_object(text), F.from_json(text, schema))
-    fields = [parsed[f.name].alias(f.name) for f in schema.fields]
     carried = [F.col(c) for c in keep] + [text.alias("_raw")]
-    # inline(array(struct)) keeps the parse in one place in the plan.
-    return messages.select(F.inline(F.array(F.struct(*carried, *fields))))
+    # The whole parsed struct passes through inline(array(...)) and fields are
+    # taken from it afterwards.  Taking fields of from_json directly lets the
+    # optimizer split it into one narrower parse per field, and predicates on
+    # the fields would each copy the parse again.
+    flat = messages.select(F.inline(F.array(F.struct(*carried, parsed.alias("_json")))))
+    return flat.select(*keep, "_raw", *[F.col("_json").getField(f.name).alias(f.name) for f in schema.fields])
 
 
 def parse_gps_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

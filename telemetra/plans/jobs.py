@@ -82,6 +82,17 @@ def tracking(spark: SparkSession, folder: str) -> DataFrame:
     return read_tracking_rows(spark, table_path(folder, "tracking_rows"))
 
 
+def materialized(spark: SparkSession, df: DataFrame, folder: str, job: str, name: str) -> DataFrame:
+    """Write an input that several steps of a job read, and read it back.
+
+    The steps then share one computation, and the written table cuts the
+    lineage, so a lost executor never sends the job back to the raw topic.
+    """
+    path = f"{job_dir(spark, job, folder)}/{name}"
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 # Parsing, validation and enrichment ---------------------------------------
 
 def parse_gps_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,17 +103,16 @@ def parse_gps_messages(spark: SparkSession, folder: str) -> DataFrame:
 def validate_wire_events(spark: SparkSession, folder: str) -> DataFrame:
     """Mark every raw message with its contract violations.
 
-    Valid events go to the ``clean`` table, invalid messages with their raw
-    value and violations to ``quarantine``; the verdict is read back from both.
+    One pass writes a table partitioned by ``valid``: ``valid=true`` is the
+    clean table of typed events, ``valid=false`` the quarantine, which keeps
+    each message's raw value next to its violations.  The verdict is read
+    back from both.
     """
     marked = validate_ops.wire_violations(parsed_events(spark, folder, keep=("value",)))
-    out = job_dir(spark, "validate_wire_events", folder)
-    marked.filter("valid").drop("value").write.mode("overwrite").parquet(f"{out}/clean")
-    marked.filter(~F.col("valid")).select(*MESSAGE_KEY, "msg_time", "value", "violations").write.mode(
-        "overwrite").parquet(f"{out}/quarantine")
-    clean = spark.read.parquet(f"{out}/clean").select(*MESSAGE_KEY, "violations", "valid")
-    held = spark.read.parquet(f"{out}/quarantine").select(*MESSAGE_KEY, "violations", F.lit(False).alias("valid"))
-    return clean.unionByName(held)
+    out = f"{job_dir(spark, 'validate_wire_events', folder)}/checked"
+    marked.withColumn("value", F.when(~F.col("valid"), F.col("value"))).write.mode("overwrite").partitionBy(
+        "valid").parquet(out)
+    return spark.read.parquet(out).select(*MESSAGE_KEY, "violations", F.col("valid").cast("boolean").alias("valid"))
 
 
 def enrich_gps_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -186,7 +196,8 @@ def events_per_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-section report over all enriched events, as one row."""
-    return build_report(enriched_events(spark, folder))
+    events = materialized(spark, enriched_events(spark, folder), folder, "metrics_report", "enriched")
+    return build_report(events)
 
 
 # Per micro-batch ------------------------------------------------------------
@@ -221,7 +232,7 @@ def batch_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
     All batches are computed together by the same grouped aggregations, and
     written partitioned by batch id.
     """
-    events = batched_events(spark, folder)
+    events = materialized(spark, batched_events(spark, folder), folder, "batch_metrics_reports", "batched")
     out = f"{job_dir(spark, 'batch_metrics_reports', folder)}/reports"
     docs = report_json(build_report(events, BATCH), BATCH)
     docs.write.mode("overwrite").partitionBy("batch_id").text(out)
@@ -230,12 +241,14 @@ def batch_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_per_window_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Closed five-minute windows as an append-mode stream emits them over the recorded batches."""
-    return window_ops.closed_window_counts(batched_events(spark, folder))
+    events = materialized(spark, batched_events(spark, folder), folder, "events_per_window_watermarked", "batched")
+    return window_ops.closed_window_counts(events)
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
     """Events the watermarked window count drops as late over the recorded batches."""
-    return window_ops.late_arrivals(batched_events(spark, folder))
+    events = materialized(spark, batched_events(spark, folder), folder, "late_arrivals", "batched")
+    return window_ops.late_arrivals(events)
 
 
 # Stored history -------------------------------------------------------------

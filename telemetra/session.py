@@ -50,11 +50,12 @@ RUN_SETTING = "telemetra.run"
 def job_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     """A stable folder for one job over given inputs within one run.
 
-    The same job over the same inputs in the same run (``telemetra.run``)
-    always gets the same folder, so a rerun resumes from its checkpoint; other
-    inputs or another run get another folder.
+    The same job over the same inputs in the same run always gets the same
+    folder, so a rerun resumes from its checkpoint; other inputs or another run
+    get another folder.  The run is the Spark application unless
+    ``telemetra.run`` names one, which lets a new application resume it.
     """
-    run = spark.conf.get(RUN_SETTING, "")
+    run = spark.conf.get(RUN_SETTING, None) or spark.sparkContext.applicationId
     digest = hashlib.sha1("\x00".join((run, *inputs)).encode("utf-8")).hexdigest()[:12]
     return f"{work_root(spark)}/telemetra/{job}-{digest}"
 

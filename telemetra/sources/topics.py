@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.schema import MESSAGE_KEY, topic_dump_schema
+from telemetra.schema import MESSAGE_COLUMNS, topic_dump_schema
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
@@ -21,11 +21,14 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
 def distinct_messages(messages: DataFrame) -> DataFrame:
     """One row per message identity.
 
-    Rows equal in partition and offset are copies of one message, so any of
-    them may be kept.  This is one shuffle on the identity, which spreads
-    evenly because identities are unique up to copies.
+    Rows equal in partition and offset are copies of one message: whole
+    identical rows.  A distinct over the whole row therefore keeps one per
+    identity, and it runs as a hash aggregation with map-side combining
+    (keeping "any" row per identity would need a sort aggregation, since the
+    payload is binary).  The shuffle spreads evenly: a group holds one
+    message's copies.
     """
-    return messages.dropDuplicates(MESSAGE_KEY)
+    return messages.select(*MESSAGE_COLUMNS, "value").distinct()
 
 
 def read_topic_dump_stream(
