@@ -1,0 +1,62 @@
+"""Every job whose result SQL can state agrees with its DuckDB statement."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+import pandas as pd
+import pytest
+
+from telemetra.plans import jobs
+from telemetra.plans.reference_sql import reference_queries
+
+TABLES = ["gps_messages", "batch_offsets", "tracking_rows", "dashboard_messages"]
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, (pd.Timestamp, dt.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.value // 1000
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def _sorted(rows):
+    normed = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(normed, key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    return os.path.join(data_dir, "sf0.001")
+
+
+@pytest.fixture(scope="module")
+def con(folder):
+    c = duckdb.connect()
+    c.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        c.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t + '.parquet')}')")
+    return c
+
+
+@pytest.mark.parametrize("name", sorted(reference_queries()))
+def test_job_matches_sql(spark, folder, con, name):
+    df = getattr(jobs, name)(spark, folder)
+    res = con.execute(reference_queries()[name])
+    assert df.columns == [d[0] for d in res.description]
+    assert _sorted(df.collect()) == _sorted(res.fetchall())
