@@ -60,6 +60,17 @@ def tag_records(events: DataFrame, data_type: str = defaults.DATA_TYPE) -> DataF
     return events.withColumn("data_type", F.lit(data_type))
 
 
+def normalize_types(events: DataFrame) -> DataFrame:
+    """Coordinates, speed and ETA as doubles, the flag as a boolean.
+
+    The chain already produces these types, so Catalyst removes the casts; the
+    step guards inputs built elsewhere.
+    """
+    casts = {c: F.col(c).cast("double") for c in ("latitude", "longitude", "speed", "eta_minutes")}
+    casts["delay_flag"] = F.col("delay_flag").cast("boolean")
+    return events.withColumns({c: e for c, e in casts.items() if c in events.columns})
+
+
 def enrich_events(
     parsed: DataFrame,
     delay_below: float = defaults.DELAY_SPEED_KMH,
@@ -75,6 +86,6 @@ def enrich_events(
     """
     cleaned = parsed.withColumns({c: nan_to_null(F.col(c)) for c in WIRE_NUMBERS})
     kept = valid_speed(valid_coordinates(cleaned))
-    enriched = tag_records(add_eta(flag_delays(kept, delay_below), distance_km))
+    enriched = normalize_types(tag_records(add_eta(flag_delays(kept, delay_below), distance_km)))
     extra = [c for c in keep if c not in ENRICHED_COLUMNS]
     return enriched.select(*ENRICHED_COLUMNS, *extra)

@@ -88,3 +88,25 @@ def parse_dashboard_messages(
             cols[f] = F.col(f)
     cols["event_time"] = event_time_from_text(F.col("timestamp"))
     return flat.select(*MESSAGE_COLUMNS, *[cols[c].alias(c) for c in LIVE_COLUMNS if c not in MESSAGE_COLUMNS])
+
+
+def coerce_types(
+    events: DataFrame,
+    delayed_label: str = defaults.DELAYED_LABEL,
+    on_schedule_label: str = defaults.ON_SCHEDULE_LABEL,
+) -> DataFrame:
+    """Coerce text columns of live events, each value on its own.
+
+    Numbers become doubles (NULL when not decimal text), the flag a boolean
+    (true/false in any case or one of the two labels) and ``timestamp`` gives
+    ``event_time``.  Columns that are absent are skipped.
+    """
+    cols = {}
+    for c in ("latitude", "longitude", "speed", "eta_minutes"):
+        if c in events.columns:
+            cols[c] = lenient_double(F.col(c).cast("string"))
+    if "delay_flag" in events.columns:
+        cols["delay_flag"] = lenient_flag(F.col("delay_flag").cast("string"), delayed_label, on_schedule_label)
+    if "timestamp" in events.columns:
+        cols["event_time"] = event_time_from_text(F.col("timestamp"))
+    return events.withColumns(cols)

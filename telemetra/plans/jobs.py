@@ -24,7 +24,7 @@ from telemetra.operators.enrich import enrich_events
 from telemetra.operators.parse import parse_dashboard_messages as parse_live
 from telemetra.operators.parse import parse_gps_messages as parse_wire
 from telemetra.plans.report import metrics_report as build_report
-from telemetra.plans.report import report_json
+from telemetra.plans.report import write_report
 from telemetra.schema import ENRICHED_COLUMNS, LIVE_COLUMNS, MESSAGE_KEY, TRACKING_COLUMNS
 from telemetra.session import job_dir, prepare_session, table_path
 from telemetra.sources import (
@@ -234,8 +234,7 @@ def batch_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
     """
     events = materialized(spark, batched_events(spark, folder), folder, "batch_metrics_reports", "batched")
     out = f"{job_dir(spark, 'batch_metrics_reports', folder)}/reports"
-    docs = report_json(build_report(events, BATCH), BATCH)
-    docs.write.mode("overwrite").partitionBy("batch_id").text(out)
+    write_report(build_report(events, BATCH), out, BATCH)
     return spark.read.text(out).select(F.col("batch_id").cast("long"), F.col("value").alias("report"))
 
 

@@ -79,3 +79,18 @@ def read_kafka_stream(
         F.col("timestamp").alias("msg_time"),
         F.col("value"),
     )
+
+
+def read_enriched_stream(
+    spark: SparkSession,
+    bootstrap_servers: str,
+    topic: str,
+    starting_offsets: str = "latest",
+    options: dict | None = None,
+) -> DataFrame:
+    """Subscribe to the enriched topic and coerce its messages into live events."""
+    from telemetra.operators.parse import parse_dashboard_messages
+
+    return parse_dashboard_messages(
+        read_kafka_stream(spark, bootstrap_servers, topic, starting_offsets, options=options)
+    )

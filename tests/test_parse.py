@@ -8,7 +8,7 @@ import math
 from pyspark.sql import functions as F
 
 from telemetra.functions import event_time_from_text
-from telemetra.operators.parse import parse_dashboard_messages, parse_gps_messages
+from telemetra.operators.parse import coerce_types, parse_dashboard_messages, parse_gps_messages
 from telemetra.operators.validate import wire_violations
 from tests.golden import messages
 
@@ -114,3 +114,13 @@ def test_violations_in_wire_order(spark):
     assert got[3]["violations"] == [
         "vehicle_id", "delivery_id", "driver_name", "latitude", "longitude", "speed", "status", "timestamp"]
     assert got[3]["valid"] is False
+
+
+def test_coerce_types_on_text_columns(spark):
+    df = spark.createDataFrame(
+        [("41.5", " 7 ", "Delayed", "2024-01-01 08:00:00"), ("fast", None, "yes", "08:00")],
+        "speed string, latitude string, delay_flag string, timestamp string")
+    rows = coerce_types(df).collect()
+    assert (rows[0]["speed"], rows[0]["latitude"], rows[0]["delay_flag"]) == (41.5, 7.0, True)
+    assert rows[0]["event_time"] is not None
+    assert (rows[1]["speed"], rows[1]["latitude"], rows[1]["delay_flag"], rows[1]["event_time"]) == (None, None, None, None)
