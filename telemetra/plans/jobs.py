@@ -256,6 +256,19 @@ def history_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history_ops.history_duplicate_rows(tracking(spark, folder))
 
 
+def write_history_without_copies(spark: SparkSession, history_path: str, target_path: str) -> DataFrame:
+    """Write the tracking history without the copies replayed batches stored.
+
+    Parquet tables drop rows by rewriting, so the cleaned history goes to
+    ``target_path``; the source is left as it is.  Returns the written table.
+    """
+    prepare_session(spark)
+    rows = read_tracking_rows(spark, history_path)
+    history_ops.remove_duplicate_rows(rows, history_ops.history_duplicate_rows(rows)).write.mode(
+        "errorifexists").parquet(target_path)
+    return spark.read.parquet(target_path)
+
+
 def history_vehicle_performance(spark: SparkSession, folder: str) -> DataFrame:
     return metric_ops.vehicle_performance(history_ops.history_events(tracking(spark, folder)))
 

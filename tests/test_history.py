@@ -56,3 +56,13 @@ def test_append_new_batches_is_idempotent(spark):
     assert rows[2][10] is False
     twice = history.append_new_batches(once, fresh)
     assert sorted(tuple(r) for r in twice.collect()) == rows
+
+
+def test_write_history_without_copies(spark, scratch):
+    from telemetra.plans.jobs import write_history_without_copies
+
+    source = f"{scratch}/history"
+    _rows(spark, [_row(1, 7, 10.0), _row(2, 7, 10.0), _row(3, None, 10.0)]).write.parquet(source)
+    cleaned = write_history_without_copies(spark, source, f"{scratch}/cleaned")
+    assert sorted(r["row_id"] for r in cleaned.collect()) == [1, 3]
+    assert spark.read.parquet(source).count() == 3
