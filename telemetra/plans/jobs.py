@@ -29,7 +29,7 @@ from telemetra.schema import ENRICHED_COLUMNS, LIVE_COLUMNS, MESSAGE_KEY, TRACKI
 from telemetra.session import job_dir, prepare_session, table_path
 from telemetra.sources import (
     assign_batches,
-    distinct_messages,
+    distinct_rows,
     read_batch_offsets,
     read_topic_dump,
     read_topic_dump_stream,
@@ -44,18 +44,19 @@ BATCH = ["batch_id"]
 # Inputs -------------------------------------------------------------------
 
 def raw_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct messages of the raw event topic dump."""
+    """Messages of the raw event topic dump, copies included."""
     prepare_session(spark)
-    return distinct_messages(read_topic_dump(spark, table_path(folder, "gps_messages")))
+    return read_topic_dump(spark, table_path(folder, "gps_messages"))
 
 
 def parsed_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return parse_wire(raw_messages(spark, folder), keep=keep)
+    """Typed wire events, one per distinct message."""
+    return distinct_rows(parse_wire(raw_messages(spark, folder), keep=keep))
 
 
 def enriched_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Enriched events of the whole raw topic dump."""
-    return enrich_events(parsed_events(spark, folder, keep), keep=keep)
+    """Enriched events of the whole raw topic dump, one per distinct message."""
+    return distinct_rows(enrich_events(parse_wire(raw_messages(spark, folder), keep=keep), keep=keep))
 
 
 def batched_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -63,14 +64,14 @@ def batched_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ())
     offsets = read_batch_offsets(spark, table_path(folder, "batch_offsets"))
     tagged = assign_batches(raw_messages(spark, folder), offsets, keep=("batch_id",))
     carried = ("batch_id",) + keep
-    return enrich_events(parse_wire(tagged, keep=carried), keep=carried)
+    return distinct_rows(enrich_events(parse_wire(tagged, keep=carried), keep=carried))
 
 
 def live_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Typed events of the enriched topic dump, one per message."""
     prepare_session(spark)
     dump = read_topic_dump(spark, table_path(folder, "dashboard_messages"))
-    return parse_live(distinct_messages(dump))
+    return distinct_rows(parse_live(dump))
 
 
 def live_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -291,7 +292,7 @@ def store_tracking_rows(spark: SparkSession, folder: str) -> DataFrame:
     tagged = assign_batches(raw_messages(spark, folder), offsets, keep=("batch_id", "_position_base", "committed_at"))
     tagged = tagged.withColumn("_position", F.col("_position_base") + F.col("msg_offset"))
     carried = ("batch_id", "_position", "committed_at")
-    events = enrich_events(parse_wire(tagged, keep=carried), keep=carried)
+    events = distinct_rows(enrich_events(parse_wire(tagged, keep=carried), keep=carried))
     return history_ops.append_new_batches(tracking(spark, folder), events).select(*TRACKING_COLUMNS)
 
 

@@ -14,8 +14,18 @@ from telemetra.schema import MESSAGE_COLUMNS, topic_dump_schema
 
 
 def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet dump of topic messages with its fixed schema."""
-    return spark.read.schema(topic_dump_schema()).parquet(path)
+    """Read a Parquet dump of topic messages with its fixed schema.
+
+    Parsing runs right after the scan, so the scan's partitions set its
+    parallelism.  A dump stored in fewer splits than the cluster has cores
+    (one small file) is spread over the cores first; large dumps, with many
+    splits, are read as they are.
+    """
+    dump = spark.read.schema(topic_dump_schema()).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if dump.rdd.getNumPartitions() < cores:
+        dump = dump.repartition(cores)
+    return dump
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
@@ -31,6 +41,18 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.select(*MESSAGE_COLUMNS, "value").distinct()
 
 
+def distinct_rows(events: DataFrame) -> DataFrame:
+    """One row per message identity, for rows derived from dump messages.
+
+    Copies of a message are identical rows, so everything derived from them
+    row by row (parsed fields, enrichment) is identical too.  Removing copies
+    after parsing and cleaning lets the parse run at scan parallelism, drops
+    unusable rows before the shuffle, and shuffles typed columns instead of
+    raw payloads.
+    """
+    return events.distinct()
+
+
 def read_topic_dump_stream(
     spark: SparkSession,
     folder: str,
