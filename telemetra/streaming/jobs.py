@@ -10,6 +10,8 @@ where it stopped.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -21,6 +23,8 @@ from telemetra.operators.parse import parse_dashboard_messages, parse_gps_messag
 from telemetra.operators.windows import events_per_window
 from telemetra.schema import MESSAGE_KEY
 from telemetra.streaming.files import batch_folders, remove_folder
+
+log = logging.getLogger(__name__)
 from telemetra.streaming.sinks import (
     HistorySink,
     ReportSink,
@@ -208,6 +212,7 @@ def fan_out(messages: DataFrame, root: str, trigger: str | None = None,
         try:
             started[name] = start()
         except Exception as exc:
+            log.error("sink %s failed to start: %s", name, exc)
             errors[name] = exc
     if not started:
         raise next(iter(errors.values()))
