@@ -8,16 +8,18 @@ from pyspark.sql import functions as F
 from telemetra import defaults
 
 
-def events_per_window(events: DataFrame, duration: str = defaults.WINDOW_DURATION) -> DataFrame:
+def events_per_window(events: DataFrame, duration: str = defaults.WINDOW_DURATION,
+                      by: list[str] | None = None) -> DataFrame:
     """Events per tumbling event-time window, starts aligned to the epoch.
 
     Counts events, not distinct deliveries.  Events without a time fall in no
-    window.  The same expression runs in a stream (update or complete mode
-    without a watermark, append mode with one).
+    window.  ``by`` adds grouping columns (such as the batch id).  The same
+    expression runs in a stream (update or complete mode without a watermark,
+    append mode with one).
     """
     return (
         events.filter(F.col("event_time").isNotNull())
-        .groupBy(F.window("event_time", duration).alias("window"))
+        .groupBy(*(by or []), F.window("event_time", duration).alias("window"))
         .agg(F.count(F.lit(1)).alias("delivery_count"))
     )
 

@@ -227,6 +227,11 @@ def batch_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_ops.status_transitions(batched_events(spark, folder), BATCH)
 
 
+def batch_events_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-minute window counts per micro-batch: how late data spreads windows over batches."""
+    return window_ops.events_per_window(batched_events(spark, folder), by=BATCH)
+
+
 def batch_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
     """One report per non-empty micro-batch, saved as one JSON document per batch.
 
@@ -253,6 +258,11 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 # Stored history -------------------------------------------------------------
 
+def history_delivery_status_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest stored status, position and time of every delivery, copies counted once."""
+    return history_ops.history_delivery_latest(tracking(spark, folder))
+
+
 def history_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history_ops.history_duplicate_rows(tracking(spark, folder))
 

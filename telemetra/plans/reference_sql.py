@@ -366,6 +366,19 @@ HISTORY_HOURLY_METRICS_SQL = _with(TRACKING_CTE, _hourly("history"))
 HISTORY_STATUS_TRANSITIONS_SQL = _with(TRACKING_CTE, _transitions(
     _sequence("history_all", "delivery_id", "event_time NULLS FIRST, row_id", "status")))
 
+HISTORY_DELIVERY_STATUS_LATEST_SQL = _with(TRACKING_CTE, """, ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY delivery_id ORDER BY event_time DESC NULLS LAST, row_id DESC) AS rn,
+           count(*) OVER (PARTITION BY delivery_id) AS events
+    FROM history_all WHERE delivery_id IS NOT NULL)
+SELECT delivery_id, vehicle_id, status, event_time, latitude, longitude, speed, row_id, batch_id,
+       events::BIGINT AS events
+FROM ranked WHERE rn = 1""")
+
+BATCH_EVENTS_PER_WINDOW_SQL = _with(BATCHED_CTE, f"""SELECT batch_id,
+    {{'start': ws, 'end': ws + INTERVAL 5 MINUTE}} AS "window", count(*)::BIGINT AS delivery_count
+FROM (SELECT batch_id, {_window_start('event_time', 300)} AS ws FROM batched WHERE event_time IS NOT NULL)
+GROUP BY batch_id, ws""")
+
 MINUTE_TREND_STREAM_SQL = _with(ENRICHED_CTE, f"""SELECT {_window_start('event_time', 60)} AS minute,
     avg(speed) AS avg_speed, count(vehicle_id)::BIGINT AS event_count
 FROM enriched WHERE event_time IS NOT NULL GROUP BY ALL ORDER BY minute""")
@@ -450,6 +463,8 @@ def reference_queries() -> dict[str, str]:
         "late_arrivals": LATE_ARRIVALS_SQL,
         "store_tracking_rows": STORE_TRACKING_ROWS_SQL,
         "history_duplicate_rows": HISTORY_DUPLICATE_ROWS_SQL,
+        "history_delivery_status_latest": HISTORY_DELIVERY_STATUS_LATEST_SQL,
+        "batch_events_per_window": BATCH_EVENTS_PER_WINDOW_SQL,
         "history_vehicle_performance": HISTORY_VEHICLE_PERFORMANCE_SQL,
         "history_hourly_metrics": HISTORY_HOURLY_METRICS_SQL,
         "history_status_transitions": HISTORY_STATUS_TRANSITIONS_SQL,

@@ -1,4 +1,7 @@
-"""The stored tracking history: copies, distinct events, appending batches."""
+"""The stored tracking history: copies, distinct events, appending batches.
+
+All stored rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -20,6 +20,7 @@ def _by_offset(df):
 
 
 def test_wire_payload_cases(spark):
+    # Deliberately damaged payloads, made up for the test.
     values = [
         '{"vehicle_id": "V", "latitude": 6.5, "longitude": 3, "speed": 5}',
         '{"vehicle_id": "V", "latitude": "6.5", "speed": 5}',
@@ -80,6 +81,7 @@ def test_timestamp_ignores_session_zone(spark):
 
 
 def test_dashboard_lenient_fields(spark):
+    # Loosely typed enriched messages, made up for the test.
     values = [
         '{"speed": 41.5, "latitude": " 6.5 ", "eta_minutes": "36.14", "delay_flag": true}',
         '{"speed": "NaN", "latitude": NaN, "eta_minutes": "soon", "delay_flag": "TRUE"}',
@@ -102,6 +104,7 @@ def test_dashboard_lenient_fields(spark):
 
 
 def test_violations_in_wire_order(spark):
+    # Payloads breaking the contract on purpose, made up for the test.
     values = [
         '{"vehicle_id": "V", "delivery_id": "D", "driver_name": "A", "latitude": 1, "longitude": 2, '
         '"speed": -5, "status": "odd", "timestamp": "2024-01-01T00:00:00"}',
@@ -117,6 +120,7 @@ def test_violations_in_wire_order(spark):
 
 
 def test_coerce_types_on_text_columns(spark):
+    # Text values made up for the test.
     df = spark.createDataFrame(
         [("41.5", " 7 ", "Delayed", "2024-01-01 08:00:00"), ("fast", None, "yes", "08:00")],
         "speed string, latitude string, delay_flag string, timestamp string")
