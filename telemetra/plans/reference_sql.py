@@ -4,7 +4,8 @@ They restate each result in SQL alone, over views named after the tables
 (``gps_messages``, ``batch_offsets``, ``tracking_rows``,
 ``dashboard_messages``), so tests can compare every job with an independent
 engine.  Rounding follows Spark's rule (half up on the shortest decimal form
-of the double), and times are handled in UTC regardless of the SQL session.
+of the double), and every time is returned as a UTC timestamp without zone, whatever the SQL
+session's zone.
 Results that SQL cannot state (approximate counts, reports, published JSON
 text, open row ids) have no statement here.
 """
@@ -38,13 +39,14 @@ _DECIMAL_TEXT = r"\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
 def _event_time(text: str) -> str:
     zoned = f"CASE WHEN regexp_matches({text}, '{_ZONE_SUFFIX}') THEN {text} ELSE {text} || 'Z' END"
-    return f"CASE WHEN regexp_full_match({text}, '{_TIMESTAMP_TEXT}') THEN TRY_CAST({zoned} AS TIMESTAMPTZ) END"
+    return (f"CASE WHEN regexp_full_match({text}, '{_TIMESTAMP_TEXT}') "
+            f"THEN TRY_CAST({zoned} AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END")
 
 
 def _objects(table: str) -> str:
     """Distinct messages of a dump with their text and whether it is one JSON object."""
     return f"""
-    SELECT msg_partition, msg_offset, msg_time, value, v,
+    SELECT msg_partition, msg_offset, msg_time AT TIME ZONE 'UTC' AS msg_time, value, v,
            CASE WHEN v IS NULL OR trim(v) = '' THEN false
                 WHEN NOT json_valid(v) THEN false
                 ELSE json_type(v) = 'OBJECT' AND starts_with(trim(v), '{{') AND ends_with(trim(v), '}}') END AS obj
@@ -115,7 +117,8 @@ enriched AS (
 )"""
 
 BATCHED_CTE = ENRICHED_CTE + """,
-offsets AS (SELECT DISTINCT batch_id, msg_partition, start_offset, end_offset, committed_at FROM batch_offsets),
+offsets AS (SELECT DISTINCT batch_id, msg_partition, start_offset, end_offset,
+                   committed_at AT TIME ZONE 'UTC' AS committed_at FROM batch_offsets),
 batched AS (
     SELECT o.batch_id, e.*
     FROM enriched e JOIN offsets o
@@ -217,7 +220,7 @@ def _vehicle_performance(source: str, keys: str = "") -> str:
 
 
 def _hourly(source: str, keys: str = "") -> str:
-    return f"""SELECT {keys}CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
+    return f"""SELECT {keys}CAST(hour(event_time) AS INTEGER) AS hour_of_day,
     count(*)::BIGINT AS events, {_mean('speed', 2)} AS avg_speed,
     (count(*) FILTER (WHERE delay_flag))::BIGINT AS delays
     FROM {source} GROUP BY ALL ORDER BY {keys}hour_of_day NULLS FIRST"""
@@ -241,7 +244,7 @@ _SEQ_COLS = 'msg_partition, msg_offset, delivery_id, vehicle_id, "timestamp", ev
 
 
 def _window_start(t: str, seconds: int) -> str:
-    return f"to_timestamp(floor(epoch({t}) / {seconds}) * {seconds})"
+    return f"(to_timestamp(floor(epoch({t}) / {seconds}) * {seconds}) AT TIME ZONE 'UTC')"
 
 
 def _with(cte: str, body: str) -> str:
@@ -273,9 +276,9 @@ DEDUPE_ENRICHED_EVENTS_SQL = _with(ENRICHED_CTE, f""", ranked AS (
 SELECT {ENRICHED_SELECT}, copies::BIGINT AS copies FROM ranked WHERE rn = 1""")
 
 EVENT_TIME_PARTS_SQL = _with(ENRICHED_CTE, """SELECT msg_partition, msg_offset, event_time,
-    CAST(hour(event_time AT TIME ZONE 'UTC') AS INTEGER) AS hour_of_day,
-    CAST(dayofweek(event_time AT TIME ZONE 'UTC') + 1 AS INTEGER) AS day_of_week,
-    strftime(event_time AT TIME ZONE 'UTC', '%Y-%m-%d') AS date
+    CAST(hour(event_time) AS INTEGER) AS hour_of_day,
+    CAST(dayofweek(event_time) + 1 AS INTEGER) AS day_of_week,
+    strftime(event_time, '%Y-%m-%d') AS date
 FROM enriched""")
 
 FLEET_SUMMARY_SQL = _with(ENRICHED_CTE, f"SELECT {_fleet_summary_cols()} FROM enriched")
@@ -336,7 +339,8 @@ LATE_ARRIVALS_SQL = _with(_WATERMARK_CTE, """SELECT msg_partition, msg_offset, b
 FROM marked WHERE event_time IS NOT NULL AND late""")
 
 STORE_TRACKING_ROWS_SQL = _with(ENRICHED_CTE, """,
-offsets AS (SELECT DISTINCT batch_id, msg_partition, start_offset, end_offset, committed_at FROM batch_offsets),
+offsets AS (SELECT DISTINCT batch_id, msg_partition, start_offset, end_offset,
+                   committed_at AT TIME ZONE 'UTC' AS committed_at FROM batch_offsets),
 positions AS (
     SELECT *, coalesce(sum(end_offset - start_offset) OVER (ORDER BY batch_id, msg_partition
                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - start_offset AS position_base
@@ -347,7 +351,7 @@ fresh AS (
       ON e.msg_partition = o.msg_partition AND e.msg_offset >= o.start_offset AND e.msg_offset < o.end_offset
     WHERE o.batch_id NOT IN (SELECT batch_id FROM tracking_rows WHERE batch_id IS NOT NULL))
 SELECT row_id, batch_id, vehicle_id, delivery_id, driver_name, latitude, longitude, speed, status, "timestamp",
-       delay_flag, eta_minutes, inserted_at FROM tracking_rows
+       delay_flag, eta_minutes, inserted_at AT TIME ZONE 'UTC' AS inserted_at FROM tracking_rows
 UNION ALL
 SELECT CAST((SELECT coalesce(max(row_id), 0) FROM tracking_rows) + 1 + position AS BIGINT) AS row_id, batch_id,
        vehicle_id, delivery_id, driver_name, latitude, longitude, speed, status, "timestamp",
@@ -355,7 +359,7 @@ SELECT CAST((SELECT coalesce(max(row_id), 0) FROM tracking_rows) + 1 + position
 FROM fresh""")
 
 HISTORY_DUPLICATE_ROWS_SQL = """WITH keyed AS (
-    SELECT row_id, batch_id, inserted_at,
+    SELECT row_id, batch_id, inserted_at AT TIME ZONE 'UTC' AS inserted_at,
            min(row_id) OVER (PARTITION BY batch_id, vehicle_id, delivery_id, driver_name, latitude, longitude,
                                           speed, status, "timestamp", delay_flag, eta_minutes) AS original_row_id
     FROM tracking_rows WHERE batch_id IS NOT NULL)
