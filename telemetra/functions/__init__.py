@@ -7,13 +7,17 @@ from telemetra.functions.coerce import (
     nan_to_null,
     strict_double,
 )
+from telemetra.functions.stats import exact_mean, percent, rounded_mean
 from telemetra.functions.time import event_time_from_text
 
 __all__ = [
     "event_time_from_text",
+    "exact_mean",
     "is_json_object",
     "lenient_double",
     "lenient_flag",
     "nan_to_null",
+    "percent",
+    "rounded_mean",
     "strict_double",
 ]
