@@ -21,8 +21,12 @@ def _round(expr: str, digits: int) -> str:
 
 
 def _mean(col: str, digits: int) -> str:
-    """Exact mean rounded half up: integer arithmetic on the sum in units of 1e-12."""
-    dec = f"TRY_CAST({col} AS DECIMAL(30, 12))"
+    """Exact mean of the values' shortest decimal forms, rounded half up.
+
+    Like Spark's decimal cast, the values are read from their shortest decimal
+    text, and the sum is rounded with integer arithmetic in units of 1e-12.
+    """
+    dec = f"TRY_CAST(CAST({col} AS VARCHAR) AS DECIMAL(30, 12))"
     scaled = f"CAST(sum({dec}) * 1000000000000 AS HUGEINT)"
     n = f"count({col})"
     unit = 10 ** (12 - digits)
