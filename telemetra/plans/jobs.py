@@ -240,7 +240,7 @@ def batch_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
     """
     events = materialized(spark, batched_events(spark, folder), folder, "batch_metrics_reports", "batched")
     out = f"{job_dir(spark, 'batch_metrics_reports', folder)}/reports"
-    write_report(build_report(events, BATCH), out, BATCH)
+    write_report(build_report(events, BATCH), out, BATCH, mode="overwrite")
     return spark.read.text(out).select(F.col("batch_id").cast("long"), F.col("value").alias("report"))
 
 

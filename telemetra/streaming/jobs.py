@@ -22,7 +22,7 @@ from telemetra.operators.enrich import enrich_events
 from telemetra.operators.parse import parse_dashboard_messages, parse_gps_messages
 from telemetra.operators.windows import events_per_window
 from telemetra.schema import MESSAGE_KEY
-from telemetra.streaming.files import batch_folders, remove_folder
+from telemetra.streaming.files import batch_folders, remove_folder, write_once
 
 log = logging.getLogger(__name__)
 from telemetra.streaming.sinks import (
@@ -78,14 +78,15 @@ class KeyedUpdates:
     """Write the rows an update-mode aggregation changed in a batch to ``batch_id=<n>``.
 
     Readers take, per key, the row of the greatest batch id (``latest_state``).
-    A replayed batch overwrites its own folder.
+    Each batch's folder is written once; a replay of a committed batch leaves it.
     """
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        write_once(batch.sparkSession, lambda path: batch.write.mode("append").parquet(path),
+                   f"{self.root}/batch_id={batch_id}")
 
 
 def latest_state(spark, root: str, key: list[str]) -> DataFrame:
@@ -136,8 +137,8 @@ class LiveSnapshot:
     """Keep the live working set and its metrics, one snapshot per micro-batch.
 
     A snapshot is the ``n`` most recent messages by arrival among the previous
-    snapshot and the new batch.  It is written under ``snapshots/batch_id=<n>``
-    and never over the snapshot being read; the metrics of the live events in
+    snapshot and the new batch.  It is written once under
+    ``snapshots/batch_id=<n>``, never over the snapshot being read; the metrics of the live events in
     it go under ``metrics/batch_id=<n>/<metric>``.  Of the snapshots written
     in this run only the last ``retain`` are kept.  After a restart the job
     continues from the newest snapshot older than the replayed batch.
@@ -159,10 +160,13 @@ class LiveSnapshot:
         if earlier:
             previous = spark.read.parquet(self.snapshot_path(earlier[-1]))
             incoming = incoming.unionByName(previous).dropDuplicates(MESSAGE_KEY)
-        live_ops.recent_events(incoming, self.n).write.mode("overwrite").parquet(self.snapshot_path(batch_id))
+        snapshot = live_ops.recent_events(incoming, self.n)
+        write_once(spark, lambda path: snapshot.write.mode("append").parquet(path), self.snapshot_path(batch_id))
         live = live_ops.live_events(spark.read.parquet(self.snapshot_path(batch_id)))
         for name, metric in LIVE_METRICS.items():
-            metric(live).write.mode("overwrite").parquet(f"{self.root}/metrics/batch_id={batch_id}/{name}")
+            result = metric(live)
+            write_once(spark, lambda path, df=result: df.write.mode("append").parquet(path),
+                       f"{self.root}/metrics/batch_id={batch_id}/{name}")
         self.written.append(batch_id)
         while len(self.written) > self.retain:
             old = self.written.pop(0)

@@ -140,3 +140,13 @@ def test_live_snapshot_keeps_last_events(spark, scratch):
     kpis = spark.read.parquet(f"{root}/metrics/batch_id=2/live_kpis").first()
     assert kpis["total_events"] == 3
     assert len(os.listdir(f"{root}/snapshots")) <= 3
+
+
+def test_replayed_report_batch_keeps_one_report(spark, scratch):
+    sink = ReportSink(f"{scratch}/reports", clock="2024-01-01T00:00:00Z")
+    batch = _batch_enriched(spark)
+    sink(batch, 3)
+    sink(batch, 3)
+    docs = spark.read.text(f"{scratch}/reports/batch_id=3").collect()
+    assert len(docs) == 1
+    assert json.loads(docs[0]["value"])["summary"]["total_events"] == 8
