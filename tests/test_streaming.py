@@ -150,3 +150,17 @@ def test_replayed_report_batch_keeps_one_report(spark, scratch):
     docs = spark.read.text(f"{scratch}/reports/batch_id=3").collect()
     assert len(docs) == 1
     assert json.loads(docs[0]["value"])["summary"]["total_events"] == 8
+
+
+def test_fan_out_restarts_without_duplicates(spark, scratch):
+    src = f"{scratch}/in"
+    _write_batches(spark, src, BATCHES[:2])
+    root = f"{scratch}/fan"
+    jobs.await_all(jobs.fan_out(_stream(spark, src), root, clock="2024-01-01T00:00:00Z"))
+    golden_messages(spark, BATCHES[2]).coalesce(1).write.parquet(f"{src}/batch-002")
+    jobs.await_all(jobs.fan_out(_stream(spark, src), root, clock="2024-01-01T00:00:00Z"))
+    jobs.await_all(jobs.fan_out(_stream(spark, src), root, clock="2024-01-01T00:00:00Z"))
+    history = spark.read.parquet(f"{root}/history")
+    assert history.count() == 8 and history.select("row_id").distinct().count() == 8
+    assert spark.read.schema("msg_offset long, value string").json(f"{root}/topic").count() == 8
+    assert sorted(int(p.split("=")[1]) for p in os.listdir(f"{root}/reports") if p.startswith("batch_id=")) == [0, 1, 2]
