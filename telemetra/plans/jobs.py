@@ -75,10 +75,12 @@ def live_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def live_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Live events (with a speed) of the enriched topic dump."""
     return live_ops.live_events(live_messages(spark, folder))
 
 
 def tracking(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored tracking history."""
     prepare_session(spark)
     return read_tracking_rows(spark, table_path(folder, "tracking_rows"))
 
@@ -138,60 +140,74 @@ def dedupe_enriched_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def event_time_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hour of day, day of week and date of every enriched event, in UTC."""
     return metric_ops.event_time_parts(enriched_events(spark, folder))
 
 
 # Report sections over all enriched events ---------------------------------
 
 def fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row fleet summary: counts, speeds, position bounds, distinct entities, ETAs."""
     return metric_ops.fleet_summary(enriched_events(spark, folder))
 
 
 def approx_fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The fleet summary with HyperLogLog++ distinct counts, for very large inputs."""
     return metric_ops.fleet_summary(enriched_events(spark, folder), approximate=True)
 
 
 def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per status: events, mean speed, ETA and position, most frequent first."""
     return metric_ops.status_breakdown(enriched_events(spark, folder))
 
 
 def delay_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed against on-schedule events, with approximate lower medians."""
     return metric_ops.delay_metrics(enriched_events(spark, folder))
 
 
 def delay_metrics_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed against on-schedule events, with exact lower medians."""
     return metric_ops.delay_metrics(enriched_events(spark, folder), exact=True)
 
 
 def vehicle_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle and driver: updates, speeds, delays and delay percentage."""
     return metric_ops.vehicle_performance(enriched_events(spark, folder))
 
 
 def spatial_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row spatial spread: centre, range and spread of the coordinates."""
     return metric_ops.spatial_metrics(enriched_events(spark, folder))
 
 
 def safety_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row safety summary: speeding and slow events, speeds, vehicles over 100 km/h."""
     return metric_ops.safety_metrics(enriched_events(spark, folder))
 
 
 def hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per hour of day, pooling dates: events, mean speed and delays."""
     return metric_ops.hourly_metrics(enriched_events(spark, folder))
 
 
 def status_sequence(spark: SparkSession, folder: str) -> DataFrame:
+    """Every event with the previous and next status of its delivery."""
     return sequence_ops.status_sequence(enriched_events(spark, folder))
 
 
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each status follows another within a delivery."""
     return sequence_ops.status_transitions(enriched_events(spark, folder))
 
 
 def delivery_status_latest(spark: SparkSession, folder: str) -> DataFrame:
+    """Latest status, position and time of every delivery."""
     return sequence_ops.delivery_status_latest(enriched_events(spark, folder))
 
 
 def events_per_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Events per tumbling five-minute event-time window."""
     return window_ops.events_per_window(enriched_events(spark, folder))
 
 
@@ -204,26 +220,32 @@ def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
 # Per micro-batch ------------------------------------------------------------
 
 def batch_summaries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: the fleet summary, spatial spread and safety figures."""
     return metric_ops.batch_summaries(batched_events(spark, folder), BATCH)
 
 
 def batch_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: the status breakdown."""
     return metric_ops.status_breakdown(batched_events(spark, folder), BATCH)
 
 
 def batch_delay_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: the delay comparison with approximate medians."""
     return metric_ops.delay_metrics(batched_events(spark, folder), BATCH)
 
 
 def batch_vehicle_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: vehicle and driver performance."""
     return metric_ops.vehicle_performance(batched_events(spark, folder), BATCH)
 
 
 def batch_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: events, mean speed and delays per hour of day."""
     return metric_ops.hourly_metrics(batched_events(spark, folder), BATCH)
 
 
 def batch_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: status transitions between events of that batch only."""
     return sequence_ops.status_transitions(batched_events(spark, folder), BATCH)
 
 
@@ -264,6 +286,7 @@ def history_delivery_status_latest(spark: SparkSession, folder: str) -> DataFram
 
 
 def history_duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of the tracking history that a replayed batch stored again."""
     return history_ops.history_duplicate_rows(tracking(spark, folder))
 
 
@@ -281,14 +304,17 @@ def write_history_without_copies(spark: SparkSession, history_path: str, target_
 
 
 def history_vehicle_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle and driver performance over the deduplicated tracking history."""
     return metric_ops.vehicle_performance(history_ops.history_events(tracking(spark, folder)))
 
 
 def history_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """Events, mean speed and delays per hour over the deduplicated tracking history."""
     return metric_ops.hourly_metrics(history_ops.history_events(tracking(spark, folder)))
 
 
 def history_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete status transition counts over the deduplicated tracking history."""
     events = history_ops.distinct_history(tracking(spark, folder))
     seq = sequence_ops.with_neighbours(
         events, ["delivery_id"], "event_time", ["row_id"], "status", "prev_status", "next_status"
@@ -357,60 +383,75 @@ def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 # Live view over the whole enriched topic -----------------------------------
 
 def parse_dashboard_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed live events of the enriched topic, each field coerced on its own."""
     return live_messages(spark, folder)
 
 
 def recent_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The thousand most recent messages of the enriched topic by arrival."""
     return live_ops.recent_events(live_messages(spark, folder))
 
 
 def live_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Live events, mean speed and active vehicles."""
     return live_ops.live_kpis(live_view(spark, folder))
 
 
 def delay_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Delayed live events and their share."""
     return live_ops.delay_rate(live_view(spark, folder))
 
 
 def top_status(spark: SparkSession, folder: str) -> DataFrame:
+    """The most frequent live status and its count."""
     return live_ops.top_status(live_view(spark, folder))
 
 
 def status_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of each live status."""
     return live_ops.status_distribution(live_view(spark, folder))
 
 
 def delay_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and share of delayed and on-time live events."""
     return live_ops.delay_distribution(live_view(spark, folder))
 
 
 def vehicle_speed_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle: mean, top and lowest live speed."""
     return live_ops.vehicle_speed_stats(live_view(spark, folder))
 
 
 def vehicle_speed_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vehicle: live speed statistics and delayed events."""
     return live_ops.vehicle_speed_delays(live_view(spark, folder))
 
 
 def vehicle_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The first ten vehicles by id with their speeds and delays."""
     return live_ops.vehicle_table(live_view(spark, folder))
 
 
 def speed_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Live speeds in twenty equal-width bins, with the mean speed."""
     return live_ops.speed_histogram(live_view(spark, folder))
 
 
 def geo_extent(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean live position and coordinate ranges."""
     return live_ops.geo_extent(live_view(spark, folder))
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
+    """One map point per positioned live event."""
     return live_ops.map_points(live_view(spark, folder))
 
 
 def latest_events(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty most recent live events, oldest first, rounded for display."""
     return live_ops.latest_events(live_view(spark, folder))
 
 
 def minute_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per minute of event time: mean live speed and events reporting a vehicle."""
     return live_ops.minute_trend(live_view(spark, folder))
