@@ -35,15 +35,19 @@ from telemetra.streaming.sinks import (
 )
 
 
-def enriched_stream(messages: DataFrame, dedupe: bool = True) -> DataFrame:
+def enriched_stream(messages: DataFrame, dedupe: bool = True, dedupe_delay: str | None = None) -> DataFrame:
     """Parse and enrich a stream of raw messages.
 
     With ``dedupe`` (for sources that may repeat a message, such as dumps) one
     row per (partition, offset) is kept; the state holds one key per message.
-    A Kafka source never repeats an offset within one checkpoint, so it can
-    pass ``dedupe=False``.
+    ``dedupe_delay`` (such as ``"1 hour"``) bounds that state: copies are then
+    recognised only within that much broker time of each other.  A Kafka
+    source never repeats an offset within one checkpoint, so it can pass
+    ``dedupe=False``.
     """
-    if dedupe:
+    if dedupe and dedupe_delay:
+        messages = messages.withWatermark("msg_time", dedupe_delay).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    elif dedupe:
         messages = messages.dropDuplicates(MESSAGE_KEY)
     return enrich_events(parse_gps_messages(messages))
 

@@ -164,3 +164,14 @@ def test_fan_out_restarts_without_duplicates(spark, scratch):
     assert history.count() == 8 and history.select("row_id").distinct().count() == 8
     assert spark.read.schema("msg_offset long, value string").json(f"{root}/topic").count() == 8
     assert sorted(int(p.split("=")[1]) for p in os.listdir(f"{root}/reports") if p.startswith("batch_id=")) == [0, 1, 2]
+
+
+def test_bounded_dedupe_state_keeps_each_message_once(spark, scratch):
+    src = f"{scratch}/in"
+    _write_batches(spark, src, BATCHES[:2], repeat_first=True)
+    out = f"{scratch}/out"
+    events = jobs.enriched_stream(_stream(spark, src), dedupe_delay="1 hour")
+    writer = events.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{scratch}/c")
+    jobs.await_all(writer.trigger(availableNow=True).start())
+    got = spark.read.parquet(out)
+    assert got.count() == got.select("msg_partition", "msg_offset").distinct().count() == 7
