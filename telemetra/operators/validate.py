@@ -1,4 +1,4 @@
-"""The strict eight-field contract of a wire event, checked per message."""
+"""The strict eight-field rules of a wire event, checked per message."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from telemetra.schema import MESSAGE_KEY, WIRE_FIELDS, WIRE_NUMBERS
 
 
 def wire_violations(events: DataFrame) -> DataFrame:
-    """Mark each parsed event with the fields that break the strict contract.
+    """Mark each parsed event with the fields that break the strict wire rules.
 
     All eight fields are required: text must be present, numbers present and
     not NaN, and the timestamp must parse.  ``violations`` lists the failing

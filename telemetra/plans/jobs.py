@@ -104,7 +104,7 @@ def parse_gps_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_wire_events(spark: SparkSession, folder: str) -> DataFrame:
-    """Mark every raw message with its contract violations.
+    """Mark every raw message with the strict wire rules it breaks.
 
     One pass writes a table partitioned by ``valid``: ``valid=true`` is the
     clean table of typed events, ``valid=false`` the quarantine, which keeps

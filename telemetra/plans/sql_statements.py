@@ -442,7 +442,7 @@ MINUTE_TREND_SQL = _with(LIVE_CTE, f"""SELECT {_window_start('event_time', 60)}
 FROM live WHERE event_time IS NOT NULL GROUP BY ALL ORDER BY minute""")
 
 
-def reference_queries() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Statement per result name."""
     return {
         "parse_gps_messages": PARSE_GPS_MESSAGES_SQL,

@@ -104,7 +104,7 @@ def test_dashboard_lenient_fields(spark):
 
 
 def test_violations_in_wire_order(spark):
-    # Payloads breaking the contract on purpose, made up for the test.
+    # Payloads breaking the strict wire rules on purpose, made up for the test.
     values = [
         '{"vehicle_id": "V", "delivery_id": "D", "driver_name": "A", "latitude": 1, "longitude": 2, '
         '"speed": -5, "status": "odd", "timestamp": "2024-01-01T00:00:00"}',

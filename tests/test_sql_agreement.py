@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from telemetra.plans import jobs
-from telemetra.plans.reference_sql import reference_queries
+from telemetra.plans.sql_statements import sql_statements
 
 TABLES = ["gps_messages", "batch_offsets", "tracking_rows", "dashboard_messages"]
 
@@ -57,9 +57,9 @@ def con(folder):
     return c
 
 
-@pytest.mark.parametrize("name", sorted(reference_queries()))
+@pytest.mark.parametrize("name", sorted(sql_statements()))
 def test_job_matches_sql(spark, folder, con, name):
     df = getattr(jobs, name)(spark, folder)
-    res = con.execute(reference_queries()[name])
+    res = con.execute(sql_statements()[name])
     assert df.columns == [d[0] for d in res.description]
     assert _sorted(df.collect()) == _sorted(res.fetchall())
