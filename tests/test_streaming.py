@@ -175,3 +175,15 @@ def test_bounded_dedupe_state_keeps_each_message_once(spark, scratch):
     jobs.await_all(writer.trigger(availableNow=True).start())
     got = spark.read.parquet(out)
     assert got.count() == got.select("msg_partition", "msg_offset").distinct().count() == 7
+
+
+def test_window_counts_update_mode_final_state_equals_batch(spark, scratch):
+    src = _write_batches(spark, f"{scratch}/in")
+    counts = windows.events_per_window(jobs.enriched_stream(_stream(spark, src)))
+    jobs.await_all(jobs.aggregate_updates_stream(counts, f"{scratch}/updates", f"{scratch}/ckpt"))
+    final = {r["window"]["start"]: r["delivery_count"]
+             for r in jobs.latest_state(spark, f"{scratch}/updates", ["window"]).collect()}
+    batch = {r["window"]["start"]: r["delivery_count"] for r in windows.events_per_window(_batch_enriched(spark)).collect()}
+    assert final == batch
+    assert sorted((k.hour, k.minute, v) for k, v in final.items()) == [
+        (7, 50, 1), (8, 0, 4), (8, 5, 1), (9, 0, 1), (9, 30, 1)]
