@@ -380,6 +380,15 @@ def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return live_ops.live_events(stream_jobs.latest_snapshot(spark, out)).select(*LIVE_COLUMNS)
 
 
+def live_snapshot_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline numbers of the live view as the running stream last stored them (last thousand events)."""
+    prepare_session(spark)
+    out = job_dir(spark, "live_snapshot", folder)
+    messages = read_topic_dump_stream(spark, folder, file_glob="dashboard_messages.parquet")
+    stream_jobs.await_all(stream_jobs.live_snapshot_stream(messages, out, f"{out}/checkpoint", trigger=None))
+    return stream_jobs.latest_metric(spark, out, "live_kpis")
+
+
 # Live view over the whole enriched topic -----------------------------------
 
 def parse_dashboard_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -397,6 +397,10 @@ ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC LIMIT 1000""")
 LIVE_SNAPSHOT_SQL = _with(LIVE_CTE, f"""SELECT {LIVE_SELECT} FROM (
     SELECT * FROM live_parsed ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC LIMIT 1000)
 WHERE speed IS NOT NULL""")
+LIVE_SNAPSHOT_KPIS_SQL = _with(LIVE_CTE, f"""SELECT count(*)::BIGINT AS total_events,
+    coalesce({_mean('speed', 2)}, 0.0) AS avg_speed, count(DISTINCT vehicle_id)::BIGINT AS active_vehicles
+FROM (SELECT * FROM live_parsed ORDER BY msg_time DESC, msg_partition DESC, msg_offset DESC LIMIT 1000)
+WHERE speed IS NOT NULL""")
 LIVE_KPIS_SQL = _with(LIVE_CTE, f"""SELECT count(*)::BIGINT AS total_events,
     coalesce({_mean('speed', 2)}, 0.0) AS avg_speed, count(DISTINCT vehicle_id)::BIGINT AS active_vehicles
 FROM live""")
@@ -481,6 +485,7 @@ def sql_statements() -> dict[str, str]:
         "recent_events": RECENT_EVENTS_SQL,
         "live_snapshot": LIVE_SNAPSHOT_SQL,
         "live_kpis": LIVE_KPIS_SQL,
+        "live_snapshot_kpis": LIVE_SNAPSHOT_KPIS_SQL,
         "delay_rate": DELAY_RATE_SQL,
         "top_status": TOP_STATUS_SQL,
         "status_distribution": STATUS_DISTRIBUTION_SQL,

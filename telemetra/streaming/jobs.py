@@ -186,6 +186,14 @@ def latest_snapshot(spark, root: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/snapshots/batch_id={ids[-1]}")
 
 
+def latest_metric(spark, root: str, name: str) -> DataFrame | None:
+    """A live metric as stored for the newest snapshot, or None before the first batch."""
+    ids = batch_folders(spark, f"{root}/metrics")
+    if not ids:
+        return None
+    return spark.read.parquet(f"{root}/metrics/batch_id={ids[-1]}/{name}")
+
+
 def live_snapshot_stream(messages: DataFrame, root: str, checkpoint: str,
                          n: int = defaults.RECENT_EVENTS,
                          trigger: str | None = defaults.LIVE_TRIGGER) -> StreamingQuery:
