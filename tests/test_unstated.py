@@ -112,3 +112,13 @@ def test_fan_out_delivers_every_event(spark, small):
         by_sink[r["sink"]] = by_sink.get(r["sink"], 0) + r["rows"]
     assert by_sink["history"] == events and by_sink["topic"] == events
     assert by_sink["reports"] >= 1
+
+
+def test_report_sections_as_datasets(spark, small, scratch):
+    from telemetra.plans.report import write_report_sections
+
+    events = jobs.enriched_events(spark, small)
+    write_report_sections(events, f"{scratch}/sections")
+    stored = spark.read.parquet(f"{scratch}/sections/vehicle_performance")
+    assert stored.count() == jobs.vehicle_performance(spark, small).count()
+    assert spark.read.parquet(f"{scratch}/sections/summary").first()["total_events"] == events.count()
