@@ -96,3 +96,50 @@ def test_parse_matches_rules(spark, batch):
             assert _same(row[f], _expect_number(p[f])), (f, p[f], row[f])
         assert row["timestamp"] == _expect_text(p["timestamp"])
         assert row["t"] == _expect_time(p["timestamp"]), p["timestamp"]
+
+
+# Enriched-topic values made up for the test: numbers as JSON numbers or text, flags in many spellings.
+live_numbers = st.one_of(
+    st.floats(allow_nan=False, allow_infinity=False, min_value=-1e6, max_value=1e6), st.integers(-10**6, 10**6),
+    st.just(float("nan")), st.from_regex(r"\A ?-?[0-9]{1,3}(\.[0-9]{1,2})? ?\Z"), st.sampled_from(["NaN", "soon", ""]),
+    st.booleans(), st.none(), st.just(MISSING),
+)
+live_flags = st.one_of(
+    st.booleans(), st.sampled_from(["true", "False", "TRUE", "Delayed", "On Schedule", "delayed", "maybe", ""]),
+    st.integers(0, 1), st.none(), st.just(MISSING),
+)
+live_payloads = st.fixed_dictionaries({"speed": live_numbers, "eta_minutes": live_numbers, "delay_flag": live_flags,
+                                       "vehicle_id": text_values})
+DECIMAL = re.compile(r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$")
+
+
+def _expect_lenient_number(v):
+    if v is MISSING or v is None or isinstance(v, bool):
+        return None
+    if isinstance(v, (int, float)):
+        return None if isinstance(v, float) and math.isnan(v) else float(v)
+    return float(v.strip()) if DECIMAL.match(v) else None
+
+
+def _expect_flag(v):
+    if isinstance(v, bool):
+        return v
+    if not isinstance(v, str):
+        return None
+    if v.lower() in ("true", "false"):
+        return v.lower() == "true"
+    return {"Delayed": True, "On Schedule": False}.get(v)
+
+
+@settings(max_examples=4, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(live_payloads, min_size=40, max_size=40))
+def test_live_coercion_matches_rules(spark, batch):
+    from telemetra.operators.parse import parse_dashboard_messages
+
+    got = {r["msg_offset"]: r for r in parse_dashboard_messages(messages(spark, [_encode(p) for p in batch])).collect()}
+    for i, p in enumerate(batch, start=1):
+        row = got[i]
+        assert _same(row["speed"], _expect_lenient_number(p["speed"])), p["speed"]
+        assert _same(row["eta_minutes"], _expect_lenient_number(p["eta_minutes"])), p["eta_minutes"]
+        assert row["delay_flag"] == _expect_flag(p["delay_flag"]), p["delay_flag"]
+        assert row["vehicle_id"] == _expect_text(p["vehicle_id"])
