@@ -106,3 +106,12 @@ def test_grouped_sections_add_up(events):
 def test_event_time_parts(events):
     r = metrics.event_time_parts(events).filter("msg_offset = 1").first()
     assert (r["hour_of_day"], r["day_of_week"], r["date"]) == (8, 2, "2024-01-01")
+
+
+def test_enriched_schema(events):
+    assert [(f.name, f.dataType.simpleString()) for f in events.schema.fields] == [
+        ("msg_partition", "int"), ("msg_offset", "bigint"), ("msg_time", "timestamp"), ("vehicle_id", "string"),
+        ("delivery_id", "string"), ("driver_name", "string"), ("latitude", "double"), ("longitude", "double"),
+        ("speed", "double"), ("status", "string"), ("timestamp", "string"), ("event_time", "timestamp"),
+        ("delay_flag", "boolean"), ("delay_label", "string"), ("eta_minutes", "double"), ("data_type", "string"),
+    ]
