@@ -11,7 +11,7 @@ from telemetra.llm.storage import stored
 def components(links: DataFrame) -> DataFrame:
     """The smallest member reachable from every linked member.
 
-    ``links`` has two integer columns, ``a`` and ``b``; order, repeats, NULLs
+    ``links`` has two columns of one orderable type, ``a`` and ``b``; order, repeats, NULLs
     and links to oneself don't matter.  Returns ``member`` and ``component``
     for all members that have a link to another one.
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+
 
 def spaced_words(text: str | None) -> list[bytes]:
     """Words between white space, A-Z lower-cased."""
@@ -23,3 +26,70 @@ def smallest_reachable(sets: dict[int, set], similar) -> dict[int, int]:
                 low, high = sorted((component[one], component[other]))
                 component = {i: low if c == high else c for i, c in component.items()}
     return component
+
+
+def valid_card(value: str) -> bool:
+    digits = [int(c) for c in value if c.isdigit()]
+    doubled = [d if i % 2 == 0 else 2 * d - 9 * (2 * d > 9) for i, d in enumerate(reversed(digits))]
+    return 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+
+def spans(text: str | None, patterns: dict) -> list[tuple[str, int, int]]:
+    """Spans of all patterns whose match passes the pattern's test, kind by kind."""
+    return [(kind, *m.span()) for kind, (pattern, test) in patterns.items() for m in re.finditer(pattern, text or "") if test(m)]
+
+
+PERSONAL = {
+    "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+    "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) <= 255 for x in m[0].split("."))),
+    "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: valid_card(m[0])),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= sum(c.isdigit() for c in m[0]) <= 15),
+}
+SECRET = {
+    "assign": (
+        r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
+        lambda m: len(m[1]) >= 12,
+    ),
+    "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 18),
+    "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 16),
+}
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Runs of letters, digits and non-ASCII characters, A-Z lower-cased."""
+    return re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower())
+
+
+def benchmark_hits(text: str | None, items: dict[str, str | None], length: int = 10) -> tuple[int, list[str]]:
+    """Words of a text inside any benchmark window, and the items these are from."""
+    found, hit, seen = plain_words(text), set(), set()
+    for item, item_text in items.items():
+        known = plain_words(item_text)
+        size = min(length, len(known))
+        known_windows = {tuple(known[i : i + size]) for i in range(len(known) - size + 1)} if known else set()
+        for i in range(len(found) - size + 1):
+            if tuple(found[i : i + size]) in known_windows:
+                hit |= set(range(i, i + size))
+                seen.add(item)
+    return len(hit), sorted(seen)
+
+
+def text_counts(text: str | None) -> dict[str, int]:
+    """The counts behind the quality rules."""
+    found = re.findall(r"[^\x20\x09-\x0D]+", text or "")
+    lines = [line for line in (text or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", line)]
+    windows = [tuple(found[i : i + 3]) for i in range(len(found) - 2)]
+    counts = Counter(windows)
+    repeated = {i + k for i, w in enumerate(windows) if counts[w] > 1 for k in range(3)}
+    return {
+        "n_words": len(found),
+        "word_chars": sum(map(len, found)),
+        "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")),
+        "n_dup_lines": len(lines) - len(set(lines)),
+        "n_repeat_words": len(repeated),
+    }
+
+
+def phrase_places(text: str | None, phrases: dict[str, str]) -> list[tuple[int, str]]:
+    found = [w.decode() for w in plain_words(text)]
+    return sorted((i, label) for phrase, label in phrases.items() for i in range(len(found)) if found[i : i + len(phrase.split())] == phrase.split())

@@ -63,4 +63,4 @@ def test_no_documents(spark):
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(50)] + [(100 + i, 160) for i in range(60)] + [(7, 7), (None, 3), (3, None), (1, 0)]
     rows = components(spark.createDataFrame(links, "a long, b long")).collect()
-    assert {r.member: r.component for r in rows} == {i: 0 for i in range(51)} | {i: 100 for i in range(101, 161)}
+    assert {r.member: r.component for r in rows} == {i: 0 for i in range(51)} | {i: 100 for i in range(100, 161)}
