@@ -30,7 +30,8 @@ def components(links: DataFrame) -> DataFrame:
             .select(F.explode(F.array("a", "b")).alias("a"), F.col("parent").alias("b"))
             .where("a <> b")
         )
-        above = hooked.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("parent"))
+        # Stored, so that the join below reads plain tables and Spark can split a hot ``b``.
+        above = stored(hooked.groupBy(F.col("a").alias("b")).agg(F.min("b").alias("parent")))
         edges = stored(
             hooked.join(above, "b", "left")
             .groupBy("a", F.coalesce("parent", "b").alias("b"))

@@ -72,7 +72,8 @@ def families(classes: DataFrame) -> DataFrame:
     """
     keyed = classes.select("doc_id", F.explode("keys").alias("key"))
     leaders = keyed.groupBy("key").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
-    links = keyed.join(leaders.where("leader < last").drop("last"), "key")
+    # Stored, so that Spark can split the join where many classes share one key.
+    links = keyed.join(stored(leaders.where("leader < last").drop("last")), "key")
     return components(links.select(F.col("doc_id").alias("a"), F.col("leader").alias("b")))
 
 
@@ -85,7 +86,7 @@ def deal_blocks(members: DataFrame, sizes: DataFrame, block_shingles: int) -> Da
     one block per tile.
     """
     sized = members.join(sizes, members["member"] == sizes["doc_id"]).select("doc_id", "component", "n_shingles")
-    totals = sized.groupBy("component").agg(F.sum("n_shingles").alias("total"))
+    totals = stored(sized.groupBy("component").agg(F.sum("n_shingles").alias("total")))
     small = totals.agg(F.sum(F.when(F.col("total") <= block_shingles, F.col("total")))).first()[0] or 0
     packs = 2 * small // block_shingles + 1
     tiles = F.ceil(F.col("total") / (block_shingles // 2)).cast("long")
