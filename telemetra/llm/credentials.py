@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.llm.spans import SPAN, cut_at, let, matches
+from telemetra.llm.spans import SPAN, cut_at, identified, let, matches
 from telemetra.llm.storage import stored
 
 KINDS = ("assign", "access", "hex", "random")
@@ -36,11 +36,10 @@ ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="
 
 
 def find_patterned(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``base`` spans by pattern, and ``tokens`` to be tested."""
-    text = F.coalesce("text", F.lit("")).alias("text")
+    """``row``, ``base`` spans by pattern, and ``tokens`` to be tested."""
     worded = F.col("text").rlike(f"(?i:{KEYWORDS})")
-    cuts = documents.select("doc_id", text).select(
-        "doc_id",
+    cuts = identified(documents).select(
+        "row",
         F.when(worded, cut_at("text", PATTERNS["assign"])).alias("assign"),
         F.when(F.col("text").contains("AKIA"), cut_at("text", PATTERNS["access"])).alias("access"),
         cut_at("text", PATTERNS["hex"]).alias("hex"),
@@ -54,7 +53,7 @@ def find_patterned(documents: DataFrame) -> DataFrame:
     none = F.array().cast(SPAN)
     kept = [F.coalesce(F.filter(F.when(F.col(k).isNotNull(), matches(F.col(k), k)), test), none) for k, test in valid.items()]
     mixed = F.filter(matches(F.col("token"), "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
-    return cuts.select("doc_id", F.concat(*kept).alias("base"), mixed.alias("tokens"))
+    return cuts.select("row", F.concat(*kept).alias("base"), mixed.alias("tokens"))
 
 
 def alphabet(value: Column) -> Column:
@@ -124,13 +123,13 @@ def find_secrets(documents: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataF
     ``base`` holds the spans found by pattern, by kind and then start; ``spans``
     adds the random strings, of kind ``random``, that lie in none of them.
     Positions count code points, end exclusive.  A NULL text counts as empty.
-    ``doc_id`` must be unique.
+    Rows may repeat.
     """
-    found = stored(find_patterned(documents.select("doc_id", "text")))
-    tokens = found.select("doc_id", "base", F.explode("tokens").alias("span"))
+    found = stored(find_patterned(documents))
+    tokens = found.select("row", "base", F.explode("tokens").alias("span"))
     tokens = tokens.where(~F.exists("base", lambda s: (s["end"] > F.col("span.start")) & (s["start"] < F.col("span.end"))))
-    tested = randomness(tokens.select("doc_id", "span", F.col("span.value").alias("value"))).select(
-        "doc_id",
+    tested = randomness(tokens.select("row", "span", F.col("span.value").alias("value"))).select(
+        "row",
         "span",
         "p",
         F.least(F.floor(F.log2("n")), F.lit(10)).alias("length_class"),
@@ -138,5 +137,5 @@ def find_secrets(documents: DataFrame, rate: float = FALSE_DISCOVERIES) -> DataF
     )
     tested = stored(tested)
     random = tested.join(dismissal_levels(tested, rate), "length_class", "left").where("level is null or p > level")
-    more = random.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("more"))
-    return found.join(more, "doc_id", "left").select("doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast(SPAN))).alias("spans"))
+    more = random.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("more"))
+    return found.join(more, "row", "left").select("row.doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast(SPAN))).alias("spans"))

@@ -14,6 +14,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from telemetra.llm.spans import identified
 from telemetra.llm.storage import stored
 from telemetra.llm.urls import lowered
 
@@ -62,10 +63,10 @@ def starts_of(phrase: str) -> Column:
 
 
 def read_words(documents: DataFrame, notices: Mapping[str, tuple[str, str]]) -> DataFrame:
-    """``doc_id``, ``n_words``, places of all phrases and of template words."""
+    """``row``, ``n_words``, places of all phrases and of template words."""
     listed = sorted({w for text, _ in notices.values() for w in text.split() if len(w) >= LEAST_LETTERS})
-    documents = documents.select("doc_id", lowered(F.coalesce("text", F.lit(""))).alias("text"))
-    split = documents.select("doc_id", F.col("text").rlike("|".join(listed + [p.split()[0] for p in PHRASES])).alias("any"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
+    documents = identified(documents).select("row", lowered("text").alias("text"))
+    split = documents.select("row", F.col("text").rlike("|".join(listed + [p.split()[0] for p in PHRASES])).alias("any"), F.regexp_extract_all("text", F.lit(WORD), F.lit(0)).alias("words"))
     able = F.col("any") & (F.size("words") > 0)
 
     def labelled(phrase: str, label: str) -> Column:
@@ -76,7 +77,7 @@ def read_words(documents: DataFrame, notices: Mapping[str, tuple[str, str]]) ->
     template = F.filter(F.transform("words", lambda word, at: F.struct(at.alias("at"), word.alias("word"))), lambda x: F.array_contains(known, x["word"]))
     keys = F.filter(F.array(*(F.struct(F.lit(k).alias("label"), (F.size(starts_of(phrase)) > 0).alias("found")) for k, (_, phrase) in notices.items())), lambda x: x["found"])
     return split.select(
-        "doc_id",
+        "row",
         F.size("words").cast("long").alias("n_words"),
         F.when(able, base).alias("base"),
         F.when(able, template).alias("template"),
@@ -91,12 +92,12 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, tuple[str, str]] =
     adds the licences whose notice aligns; ``score`` is the best share of rare
     words in place, or 1 with a phrase.  Words are runs of letters, digits and
     non-ASCII characters, A-Z lower-cased.  A NULL text counts as empty.
-    ``doc_id`` must be unique.
+    Rows may repeat.
     """
     spark = documents.sparkSession
     read = stored(read_words(documents, notices))
-    places = read.where(F.size("template") > 0).select("doc_id", "keys", F.explode("template").alias("x")).select("doc_id", "keys", "x.*")
-    counts = places.select("doc_id", "word").distinct().groupBy("word").count()
+    places = read.where(F.size("template") > 0).select("row", "keys", F.explode("template").alias("x")).select("row", "keys", "x.*")
+    counts = places.select("row", "word").distinct().groupBy("word").count()
     postings = spark.createDataFrame(
         [(label, w, at) for label, (text, _) in notices.items() for at, w in enumerate(text.split()) if len(w) >= LEAST_LETTERS],
         "label string, word string, offset int",
@@ -106,16 +107,16 @@ def find_licenses(documents: DataFrame, notices: Mapping[str, tuple[str, str]] =
     aligned = (
         places.join(F.broadcast(rare), "word")
         .where(F.array_contains("keys", F.col("label")))
-        .groupBy("doc_id", "label", (F.col("at") - F.col("offset")).alias("shift"))
+        .groupBy("row", "label", (F.col("at") - F.col("offset")).alias("shift"))
         .agg((F.countDistinct("word") / RARE_WORDS).alias("share"))
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(F.max("share").alias("share"), F.collect_set(F.when(F.col("share") >= LEAST_ALIGNED, F.col("label"))).alias("found"))
     )
     none = F.array().cast("array<string>")
     base = F.coalesce("base", F.array().cast("array<struct<at:int,label:string>>"))
     phrased = F.array_distinct(F.transform("base", lambda x: x["label"]))
-    return read.withColumn("base", base).join(aligned, "doc_id", "left").select(
-        "doc_id",
+    return read.withColumn("base", base).join(aligned, "row", "left").select(
+        "row.doc_id",
         "n_words",
         "base",
         F.array_sort(F.array_union(phrased, F.coalesce("found", none))).alias("labels"),

@@ -43,8 +43,9 @@ def find_paragraphs(documents: DataFrame) -> DataFrame:
     """A row per paragraph and band: ``key``, ``doc_id``, ``first`` and ``count``
     of its words, and ``shingles``, its sorted distinct 32-bit shingle hashes.
 
-    Paragraphs under five words have none.  Two paragraphs of under five shingles
-    are similar only if equal, so one band does for them; others have two.
+    Paragraphs under five words have none.  One key stands for the whole paragraph,
+    so that exact copies always meet.  Two paragraphs of under five shingles are
+    similar only if equal, and have no other key; longer ones have two MinHash bands.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -73,11 +74,11 @@ def find_paragraphs(documents: DataFrame) -> DataFrame:
                 two = np.minimum.reduceat((values ^ np.uint32(0x5BD1E995)) * np.uint32(0x85EBCA6B), ends - sizes)
                 many = sizes >= 5
                 sums = np.add.reduceat(mixed(hashes[spots]), ends - sizes)
-                keys = np.concatenate([np.where(many, mixed(one.astype(np.uint64)), sums), mixed(two[many].astype(np.uint64) + np.uint64(1 << 40))])
+                keys = np.concatenate([sums, mixed(one[many].astype(np.uint64)), mixed(two[many].astype(np.uint64) + np.uint64(1 << 40))])
                 texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.append(0, ends * 4)), pa.py_buffer(values)])
-                double = np.concatenate([np.arange(len(sizes)), np.flatnonzero(many)])
+                place = np.concatenate([np.arange(len(sizes)), np.flatnonzero(many), np.flatnonzero(many)])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.astype(np.int64)), pa.array(owners[double]), pa.array(firsts[double].astype(np.int32)), pa.array(counts[double].astype(np.int32)), texts.take(pa.array(double)).cast(pa.binary())],
+                    [pa.array(keys.astype(np.int64)), pa.array(owners[place]), pa.array(firsts[place].astype(np.int32)), pa.array(counts[place].astype(np.int32)), texts.take(pa.array(place)).cast(pa.binary())],
                     names=["key", "doc_id", "first", "count", "shingles"],
                 )
 

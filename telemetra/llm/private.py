@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.llm.spans import SPAN, by_start, cut_at, let, matches
+from telemetra.llm.spans import SPAN, by_start, cut_at, identified, let, matches
 from telemetra.llm.storage import stored
 
 KINDS = ("email", "ip", "card", "phone", "other")
@@ -62,9 +62,8 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def find_patterned(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``base`` spans by pattern, and all possible ``tokens``."""
-    cuts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    cuts = cuts.select("doc_id", *(F.when(F.col("text").contains(sign), cut_at("text", p)).alias(k) for k, (sign, p) in PATTERNS.items()), cut_at("text", TOKEN).alias("token"))
+    """``row``, ``base`` spans by pattern, and all possible ``tokens``."""
+    cuts = identified(documents).select("row", *(F.when(F.col("text").contains(sign), cut_at("text", p)).alias(k) for k, (sign, p) in PATTERNS.items()), cut_at("text", TOKEN).alias("token"))
     none = F.array().cast(SPAN)
 
     def valid(kind: str) -> Column:
@@ -72,7 +71,7 @@ def find_patterned(documents: DataFrame) -> DataFrame:
         return F.coalesce(F.filter(found, lambda span: is_valid(kind, span["value"])), none)
 
     kept = [valid(kind) for kind in PATTERNS]
-    return cuts.select("doc_id", F.concat(*kept).alias("base"), matches(F.col("token"), "other").alias("tokens"))
+    return cuts.select("row", F.concat(*kept).alias("base"), matches(F.col("token"), "other").alias("tokens"))
 
 
 def trusted_contexts(uses: DataFrame) -> DataFrame:
@@ -94,18 +93,19 @@ def trusted_contexts(uses: DataFrame) -> DataFrame:
 
 
 def find_personal_data(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``base`` and ``spans`` of every document.
+    """``row``, ``doc_id``, ``base`` and ``spans`` of every document.
 
     ``base`` holds the spans found by pattern, by kind and then start; ``spans``
     adds those found by context, of kind ``other``.  Each span has its kind, start
     and end in code points, end exclusive, and its value.  Neighbouring matches
     of one kind don't overlap; a match that fails its check is dropped whole.  A
-    NULL text counts as empty.  ``doc_id`` must be unique.
+    NULL text counts as empty.  Rows may repeat; ``row`` holds the ``doc_id`` and a hash
+    of the text.
     """
-    found = stored(find_patterned(documents.select("doc_id", "text")))
+    found = stored(find_patterned(documents))
     token = F.explode("tokens")
-    tokens = found.select("doc_id", "base", token.alias("token")).select(
-        "doc_id",
+    tokens = found.select("row", "base", token.alias("token")).select(
+        "row",
         F.lower(F.regexp_extract("token.before", r"(\S+)\s+$", 1)).alias("context"),
         F.xxhash64("token.value").alias("value"),
         F.exists("base", lambda s: (s["end"] > F.col("token.start")) & (s["start"] < F.col("token.end"))).alias("seed"),
@@ -119,8 +119,8 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     )
     tokens = tokens.where("context <> ''")
     more = tokens.where("not seed and span.start < span.end").join(trusted_contexts(tokens), "context")
-    more = more.groupBy("doc_id").agg(F.array_sort(F.collect_list("span")).alias("more"))
-    return found.join(more, "doc_id", "left").select("doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast(SPAN))).alias("spans"))
+    more = more.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("more"))
+    return found.join(more, "row", "left").select("row", "row.doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast(SPAN))).alias("spans"))
 
 
 def redact(documents: DataFrame) -> DataFrame:
@@ -129,18 +129,18 @@ def redact(documents: DataFrame) -> DataFrame:
     Overlapping spans are replaced once, by the kind of the first.  Other columns,
     and texts without personal data, stay as they are.
     """
-    found = find_personal_data(documents).where(F.size("spans") > 0).select("doc_id", "spans")
-    packed = documents.select(F.struct(*documents.columns).alias("row"))
-    joined = packed.join(found, packed["row.doc_id"] == found["doc_id"], "left")
+    found = find_personal_data(documents).where(F.size("spans") > 0).select("row", "spans").dropDuplicates(["row"])
+    packed = identified(documents.select("doc_id", "text", F.struct(*documents.columns).alias("all")), "all")
+    joined = packed.join(found, "row", "left")
     start = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at"))
-    between = lambda first, end: F.substring(F.col("row.text"), (first + 1).cast("int"), (end - first).cast("int"))
+    between = lambda first, end: F.substring(F.col("all.text"), (first + 1).cast("int"), (end - first).cast("int"))
 
     def add(done, span):
         kept = F.concat(done["text"], between(done["at"], span["start"]), F.lit("["), F.upper(span["kind"]), F.lit("]"))
         covered = F.struct(done["text"].alias("text"), F.greatest(done["at"], span["end"]).alias("at"))
         return F.when(span["start"] >= done["at"], F.struct(kept.alias("text"), span["end"].alias("at"))).otherwise(covered)
 
-    finish = lambda done: F.concat(done["text"], between(done["at"], F.length("row.text")))
+    finish = lambda done: F.concat(done["text"], between(done["at"], F.length("all.text")))
     replaced = F.aggregate(by_start(F.col("spans"), KINDS), start, add, finish)
-    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(replaced).alias("text")
-    return joined.select(*(text if c == "text" else F.col(f"row.`{c}`") for c in documents.columns))
+    text = F.when(F.col("spans").isNull(), F.col("all.text")).otherwise(replaced).alias("text")
+    return joined.select(*(text if c == "text" else F.col(f"all.`{c}`") for c in documents.columns))

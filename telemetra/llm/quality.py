@@ -51,8 +51,8 @@ def count_features(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((3, BUCKETS), dtype=np.int64)
         for batch in batches:
-            target = batch.column(1).to_numpy(zero_copy_only=False)
-            labelled, good = np.array([x is not None for x in target]), np.array([x is True for x in target])
+            target = batch.column(1)
+            labelled, good = (x.to_numpy(zero_copy_only=False) for x in (target.is_valid(), target.fill_null(False)))
             for found in words(batch.column(0)):
                 counts = np.diff(found.bounds)
                 rows = slice(found.first_text, found.first_text + len(counts))

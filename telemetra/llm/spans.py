@@ -7,12 +7,21 @@ so that a text of any length takes time in proportion to it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPAN = "array<struct<kind:string,start:long,end:long,value:string,before:string>>"
 
 
+def identified(documents: DataFrame, *others: str) -> DataFrame:
+    """``row``, ``doc_id`` and ``text`` of every document, a NULL text as an empty one.  Then the ``others``.
+
+    ``row`` tells documents apart that share a ``doc_id`` but not their text.
+    """
+    text = F.coalesce("text", F.lit("")).alias("text")
+    return documents.select(F.struct("doc_id", F.xxhash64(text).alias("text")).alias("row"), "doc_id", text, *others)
+
+
 def let(value: Column, use) -> Column:
     """``use(value)``, with ``value`` computed once however often it is used."""
     return F.transform(F.array(value), use)[0]
