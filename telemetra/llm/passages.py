@@ -44,7 +44,7 @@ def find_paragraphs(documents: DataFrame) -> DataFrame:
     of its words, and ``shingles``, its sorted distinct 32-bit shingle hashes.
 
     Paragraphs under five words have none.  One key stands for the whole paragraph,
-    so that exact copies always meet.  Two paragraphs of under five shingles are
+    so that exact copies always meet; it needs no ``shingles``, which are NULL.  Two paragraphs of under five shingles are
     similar only if equal, and have no other key; longer ones have two MinHash bands.
     """
 
@@ -77,8 +77,9 @@ def find_paragraphs(documents: DataFrame) -> DataFrame:
                 keys = np.concatenate([sums, mixed(one[many].astype(np.uint64)), mixed(two[many].astype(np.uint64) + np.uint64(1 << 40))])
                 texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.append(0, ends * 4)), pa.py_buffer(values)])
                 place = np.concatenate([np.arange(len(sizes)), np.flatnonzero(many), np.flatnonzero(many)])
+                compared = pa.concat_arrays([pa.nulls(len(sizes), pa.binary()), texts.take(pa.array(place[len(sizes) :])).cast(pa.binary())])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.astype(np.int64)), pa.array(owners[place]), pa.array(firsts[place].astype(np.int32)), pa.array(counts[place].astype(np.int32)), texts.take(pa.array(place)).cast(pa.binary())],
+                    [pa.array(keys.astype(np.int64)), pa.array(owners[place]), pa.array(firsts[place].astype(np.int32)), pa.array(counts[place].astype(np.int32)), compared],
                     names=["key", "doc_id", "first", "count", "shingles"],
                 )
 
@@ -92,7 +93,8 @@ def similar_to_first(pairs: DataFrame) -> DataFrame:
         for batch in batches:
             keep = []
             for one, other in zip(batch.column("shingles").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                if not (same := one == other):
+                same = one == other
+                if not same and one and other:
                     a, b = set(np.frombuffer(one, np.uint32).tolist()), set(np.frombuffer(other, np.uint32).tolist())
                     same = len(a & b) >= SIMILAR * len(a | b)
                 keep.append(same)
@@ -113,7 +115,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     paragraphs = find_paragraphs(documents)
     place = F.struct("doc_id", "first")
-    shared = paragraphs.groupBy("key").agg(F.min(place).alias("least"), F.max(place).alias("most")).where("least < most")
+    shared = paragraphs.groupBy("key").agg(F.min(place).alias("least"), F.count("*").alias("places")).where("places > 1")
     candidates = stored(paragraphs.join(shared.select("key", "least"), "key"))
     leaders = candidates.where(place == F.col("least")).select("key", F.col("shingles").alias("other")).dropDuplicates(["key"])
     pairs = candidates.where(place != F.col("least")).join(leaders, "key")
