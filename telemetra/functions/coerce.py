@@ -23,7 +23,7 @@ def is_json_object(text: Column) -> Column:
     Spark's JSON reader stops after the first complete value, so trailing
     text after an object would otherwise go unnoticed.
     """
-    trimmed = F.trim(text)
+    trimmed = F.btrim(text, F.lit(" \t\r\n"))
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 # Accepted timestamp text: date, 'T' or one space, time, an optional
 # fraction of up to six digits and an optional 'Z' or +HH:mm/-HH:mm offset.
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 # An explicit zone at the end of the text.
-ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})$"
+ZONE_SUFFIX = r"(Z|[+-][0-9]{2}:[0-9]{2})\z"
 
 
 def event_time_from_text(text: Column) -> Column:

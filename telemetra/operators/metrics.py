@@ -24,10 +24,6 @@ def _keys(by: Sequence[str] | None) -> list[str]:
     return list(by or [])
 
 
-def _rounded_avg(c: str, digits: int) -> Column:
-    return rounded_mean(c, digits)
-
-
 def fleet_summary_columns(approximate: bool = False, rsd: float = defaults.DISTINCT_RSD) -> list[Column]:
     """Aggregate expressions of the fleet summary, unrounded."""
 
@@ -61,8 +57,8 @@ def fleet_summary_columns(approximate: bool = False, rsd: float = defaults.DISTI
 def spatial_metrics_columns() -> list[Column]:
     """Aggregate expressions of the spatial spread, 4 decimals, plain degrees."""
     return [
-        _rounded_avg("latitude", 4).alias("center_latitude"),
-        _rounded_avg("longitude", 4).alias("center_longitude"),
+        rounded_mean("latitude", 4).alias("center_latitude"),
+        rounded_mean("longitude", 4).alias("center_longitude"),
         F.round(F.max("latitude") - F.min("latitude"), 4).alias("latitude_range"),
         F.round(F.max("longitude") - F.min("longitude"), 4).alias("longitude_range"),
         F.round(F.stddev_samp("latitude"), 4).alias("latitude_spread"),
@@ -80,7 +76,7 @@ def safety_metrics_columns(
     return [
         F.count_if(speed > F.lit(speeding_above)).alias("speeding_events"),
         F.count_if(speed < F.lit(slow_below)).alias("slow_events"),
-        _rounded_avg("speed", 2).alias("overall_avg_speed"),
+        rounded_mean("speed", 2).alias("overall_avg_speed"),
         F.round(F.max("speed"), 2).alias("max_speed_observed"),
         F.count_distinct(F.when(speed > F.lit(hard_limit), F.col("vehicle_id"))).alias(
             "vehicles_exceeding_100kmh"
@@ -117,17 +113,17 @@ def batch_summaries(events: DataFrame, by: Sequence[str] = ("batch_id",)) -> Dat
 def status_breakdown(events: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Per status: events and mean speed, ETA and position, most frequent first."""
     keys = _keys(by)
-    return (
+    found = (
         events.groupBy(*keys, "status")
         .agg(
             F.count(F.lit(1)).alias("count"),
-            _rounded_avg("speed", 2).alias("avg_speed"),
-            _rounded_avg("eta_minutes", 2).alias("avg_eta"),
-            _rounded_avg("latitude", 4).alias("avg_latitude"),
-            _rounded_avg("longitude", 4).alias("avg_longitude"),
+            rounded_mean("speed", 2).alias("avg_speed"),
+            rounded_mean("eta_minutes", 2).alias("avg_eta"),
+            rounded_mean("latitude", 4).alias("avg_latitude"),
+            rounded_mean("longitude", 4).alias("avg_longitude"),
         )
-        .orderBy(*keys, F.desc("count"), F.asc_nulls_first("status"))
     )
+    return found if by else found.orderBy(F.desc("count"), F.asc_nulls_first("status"))
 
 
 def _lower_median(c: str, exact: bool, accuracy: int) -> Column:
@@ -149,17 +145,17 @@ def delay_metrics(
     and exact with ``exact=True``.  Both keep bounded state per group.
     """
     keys = _keys(by)
-    return (
+    found = (
         events.groupBy(*keys, "delay_flag")
         .agg(
             F.count(F.lit(1)).alias("count"),
-            _rounded_avg("speed", 2).alias("avg_speed"),
-            _rounded_avg("eta_minutes", 2).alias("avg_eta"),
+            rounded_mean("speed", 2).alias("avg_speed"),
+            rounded_mean("eta_minutes", 2).alias("avg_eta"),
             F.round(_lower_median("speed", exact, accuracy), 2).alias("median_speed"),
             F.round(_lower_median("eta_minutes", exact, accuracy), 2).alias("median_eta"),
         )
-        .orderBy(*keys, "delay_flag")
     )
+    return found if by else found.orderBy("delay_flag")
 
 
 def vehicle_performance(events: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
@@ -169,25 +165,25 @@ def vehicle_performance(events: DataFrame, by: Sequence[str] | None = None) -> D
     """
     keys = _keys(by)
     flag = F.col("delay_flag")
-    return (
+    found = (
         events.groupBy(*keys, "vehicle_id", "driver_name")
         .agg(
             F.count(F.lit(1)).alias("total_updates"),
-            _rounded_avg("speed", 2).alias("avg_speed"),
+            rounded_mean("speed", 2).alias("avg_speed"),
             F.round(F.max("speed"), 2).alias("max_speed"),
             F.round(F.min("speed"), 2).alias("min_speed"),
             F.count_if(flag).alias("delayed_updates"),
             F.count_if(~flag).alias("on_time_updates"),
-            _rounded_avg("eta_minutes", 2).alias("avg_eta"),
-            _rounded_avg("latitude", 4).alias("avg_latitude"),
-            _rounded_avg("longitude", 4).alias("avg_longitude"),
+            rounded_mean("eta_minutes", 2).alias("avg_eta"),
+            rounded_mean("latitude", 4).alias("avg_latitude"),
+            rounded_mean("longitude", 4).alias("avg_longitude"),
         )
         .withColumn(
             "delay_percentage",
             F.round(percent(F.col("delayed_updates"), F.col("total_updates")), 2),
         )
-        .orderBy(*keys, F.desc("total_updates"), F.asc_nulls_first("vehicle_id"), F.asc_nulls_first("driver_name"))
     )
+    return found if by else found.orderBy(F.desc("total_updates"), F.asc_nulls_first("vehicle_id"), F.asc_nulls_first("driver_name"))
 
 
 def with_time_parts(events: DataFrame) -> DataFrame:
@@ -213,12 +209,12 @@ def event_time_parts(events: DataFrame) -> DataFrame:
 def hourly_metrics(events: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
     """Per hour of day, pooling all dates: events, mean speed and delays."""
     keys = _keys(by)
-    return (
+    found = (
         events.groupBy(*keys, F.hour("event_time").alias("hour_of_day"))
         .agg(
             F.count(F.lit(1)).alias("events"),
-            _rounded_avg("speed", 2).alias("avg_speed"),
+            rounded_mean("speed", 2).alias("avg_speed"),
             F.count_if(F.col("delay_flag")).alias("delays"),
         )
-        .orderBy(*keys, F.asc_nulls_first("hour_of_day"))
     )
+    return found if by else found.orderBy(F.asc_nulls_first("hour_of_day"))

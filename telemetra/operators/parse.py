@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from telemetra import defaults
 from telemetra.functions import (
@@ -33,14 +34,17 @@ from telemetra.schema import (
 
 def _parsed_struct(messages: DataFrame, schema, keep: list[str]) -> DataFrame:
     text = F.col("value").cast("string")
-    parsed = F.when(is_json_object(text), F.from_json(text, schema))
+    # Read as an array, anything but one complete object shows: two objects give
+    # two elements, and text after the first object breaks the array.
+    listed = F.concat(F.lit("["), text, F.lit("]"))
+    parsed = F.when(is_json_object(text), F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "false"}))
     carried = [F.col(c) for c in keep] + [text.alias("_raw")]
     # The whole parsed struct passes through inline(array(...)) and fields are
     # taken from it afterwards.  Taking fields of from_json directly lets the
     # optimizer split it into one narrower parse per field, and predicates on
     # the fields would each copy the parse again.
     flat = messages.select(F.inline(F.array(F.struct(*carried, parsed.alias("_json")))))
-    return flat.select(*keep, "_raw", *[F.col("_json").getField(f.name).alias(f.name) for f in schema.fields])
+    return flat.select(*keep, "_raw", *[F.when(F.size("_json") == 1, F.col("_json")[0].getField(f.name)).alias(f.name) for f in schema.fields])
 
 
 def parse_gps_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

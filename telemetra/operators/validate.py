@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from telemetra.schema import MESSAGE_KEY, WIRE_FIELDS, WIRE_NUMBERS
+from telemetra.schema import WIRE_FIELDS, WIRE_NUMBERS
 
 
 def wire_violations(events: DataFrame) -> DataFrame:
@@ -29,8 +29,3 @@ def wire_violations(events: DataFrame) -> DataFrame:
     return events.withColumn("violations", violations).withColumn(
         "valid", F.size("violations") == 0
     )
-
-
-def validation_result(marked: DataFrame) -> DataFrame:
-    """The per-message verdict: identity, violations and validity."""
-    return marked.select(*MESSAGE_KEY, "violations", "valid")

@@ -25,7 +25,7 @@ from telemetra.operators.parse import parse_dashboard_messages as parse_live
 from telemetra.operators.parse import parse_gps_messages as parse_wire
 from telemetra.plans.report import metrics_report as build_report
 from telemetra.plans.report import write_report
-from telemetra.schema import ENRICHED_COLUMNS, LIVE_COLUMNS, MESSAGE_KEY, TRACKING_COLUMNS
+from telemetra.schema import ENRICHED_COLUMNS, LIVE_COLUMNS, MESSAGE_KEY, TRACKING_COLUMNS, tracking_schema
 from telemetra.session import job_dir, prepare_session, table_path
 from telemetra.sources import (
     assign_batches,
@@ -36,10 +36,17 @@ from telemetra.sources import (
     read_tracking_rows,
 )
 from telemetra.streaming import jobs as stream_jobs
+from telemetra.streaming.files import batch_folders
 from telemetra.streaming.sinks import topic_sink
 
 BATCH = ["batch_id"]
 
+# Event columns behind each grouped section.
+STATUS_COLUMNS = ("status", "speed", "eta_minutes", "latitude", "longitude")
+DELAY_COLUMNS = ("delay_flag", "speed", "eta_minutes")
+VEHICLE_COLUMNS = ("vehicle_id", "driver_name", "speed", "delay_flag", "eta_minutes", "latitude", "longitude")
+HOUR_COLUMNS = ("event_time", "speed", "delay_flag")
+
 
 # Inputs -------------------------------------------------------------------
 
@@ -54,17 +61,26 @@ def parsed_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ())
     return distinct_rows(parse_wire(raw_messages(spark, folder), keep=keep))
 
 
-def enriched_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def one_per_message(events: DataFrame, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct events, cut down to the ``columns`` that the caller needs, if named.
+
+    Only these and the message's identity are shuffled.
+    """
+    return distinct_rows(events.select(*MESSAGE_KEY, *columns) if columns else events)
+
+
+def enriched_events(spark: SparkSession, folder: str, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched events of the whole raw topic dump, one per distinct message."""
-    return distinct_rows(enrich_events(parse_wire(raw_messages(spark, folder), keep=keep), keep=keep))
+    return one_per_message(enrich_events(parse_wire(raw_messages(spark, folder), keep=keep), keep=keep), columns)
 
 
-def batched_events(spark: SparkSession, folder: str, keep: tuple[str, ...] = ()) -> DataFrame:
+def batched_events(spark: SparkSession, folder: str, *columns: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enriched events with the id of the micro-batch that carried them."""
     offsets = read_batch_offsets(spark, table_path(folder, "batch_offsets"))
     tagged = assign_batches(raw_messages(spark, folder), offsets, keep=("batch_id",))
     carried = ("batch_id",) + keep
-    return distinct_rows(enrich_events(parse_wire(tagged, keep=carried), keep=carried))
+    columns = ("batch_id", *columns) if columns else ()
+    return one_per_message(enrich_events(parse_wire(tagged, keep=carried), keep=carried), columns)
 
 
 def live_messages(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +131,8 @@ def validate_wire_events(spark: SparkSession, folder: str) -> DataFrame:
     out = f"{job_dir(spark, 'validate_wire_events', folder)}/checked"
     marked.withColumn("value", F.when(~F.col("valid"), F.col("value"))).write.mode("overwrite").partitionBy(
         "valid").parquet(out)
-    return spark.read.parquet(out).select(*MESSAGE_KEY, "violations", F.col("valid").cast("boolean").alias("valid"))
+    written = "msg_partition int, msg_offset bigint, violations array<string>, valid boolean"
+    return spark.read.schema(written).parquet(out)
 
 
 def enrich_gps_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +158,7 @@ def dedupe_enriched_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def event_time_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Hour of day, day of week and date of every enriched event, in UTC."""
-    return metric_ops.event_time_parts(enriched_events(spark, folder))
+    return metric_ops.event_time_parts(enriched_events(spark, folder, "event_time"))
 
 
 # Report sections over all enriched events ---------------------------------
@@ -158,37 +175,37 @@ def approx_fleet_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Per status: events, mean speed, ETA and position, most frequent first."""
-    return metric_ops.status_breakdown(enriched_events(spark, folder))
+    return metric_ops.status_breakdown(enriched_events(spark, folder, *STATUS_COLUMNS))
 
 
 def delay_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Delayed against on-schedule events, with approximate lower medians."""
-    return metric_ops.delay_metrics(enriched_events(spark, folder))
+    return metric_ops.delay_metrics(enriched_events(spark, folder, *DELAY_COLUMNS))
 
 
 def delay_metrics_exact(spark: SparkSession, folder: str) -> DataFrame:
     """Delayed against on-schedule events, with exact lower medians."""
-    return metric_ops.delay_metrics(enriched_events(spark, folder), exact=True)
+    return metric_ops.delay_metrics(enriched_events(spark, folder, *DELAY_COLUMNS), exact=True)
 
 
 def vehicle_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per vehicle and driver: updates, speeds, delays and delay percentage."""
-    return metric_ops.vehicle_performance(enriched_events(spark, folder))
+    return metric_ops.vehicle_performance(enriched_events(spark, folder, *VEHICLE_COLUMNS))
 
 
 def spatial_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """One-row spatial spread: centre, range and spread of the coordinates."""
-    return metric_ops.spatial_metrics(enriched_events(spark, folder))
+    return metric_ops.spatial_metrics(enriched_events(spark, folder, "latitude", "longitude"))
 
 
 def safety_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """One-row safety summary: speeding and slow events, speeds, vehicles over 100 km/h."""
-    return metric_ops.safety_metrics(enriched_events(spark, folder))
+    return metric_ops.safety_metrics(enriched_events(spark, folder, "speed", "vehicle_id"))
 
 
 def hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per hour of day, pooling dates: events, mean speed and delays."""
-    return metric_ops.hourly_metrics(enriched_events(spark, folder))
+    return metric_ops.hourly_metrics(enriched_events(spark, folder, *HOUR_COLUMNS))
 
 
 def status_sequence(spark: SparkSession, folder: str) -> DataFrame:
@@ -208,7 +225,7 @@ def delivery_status_latest(spark: SparkSession, folder: str) -> DataFrame:
 
 def events_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Events per tumbling five-minute event-time window."""
-    return window_ops.events_per_window(enriched_events(spark, folder))
+    return window_ops.events_per_window(enriched_events(spark, folder, "event_time"))
 
 
 def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -226,22 +243,22 @@ def batch_summaries(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch: the status breakdown."""
-    return metric_ops.status_breakdown(batched_events(spark, folder), BATCH)
+    return metric_ops.status_breakdown(batched_events(spark, folder, *STATUS_COLUMNS), BATCH)
 
 
 def batch_delay_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch: the delay comparison with approximate medians."""
-    return metric_ops.delay_metrics(batched_events(spark, folder), BATCH)
+    return metric_ops.delay_metrics(batched_events(spark, folder, *DELAY_COLUMNS), BATCH)
 
 
 def batch_vehicle_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch: vehicle and driver performance."""
-    return metric_ops.vehicle_performance(batched_events(spark, folder), BATCH)
+    return metric_ops.vehicle_performance(batched_events(spark, folder, *VEHICLE_COLUMNS), BATCH)
 
 
 def batch_hourly_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Per micro-batch: events, mean speed and delays per hour of day."""
-    return metric_ops.hourly_metrics(batched_events(spark, folder), BATCH)
+    return metric_ops.hourly_metrics(batched_events(spark, folder, *HOUR_COLUMNS), BATCH)
 
 
 def batch_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
@@ -251,7 +268,7 @@ def batch_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_events_per_window(spark: SparkSession, folder: str) -> DataFrame:
     """Five-minute window counts per micro-batch: how late data spreads windows over batches."""
-    return window_ops.events_per_window(batched_events(spark, folder), by=BATCH)
+    return window_ops.events_per_window(batched_events(spark, folder, "event_time"), by=BATCH)
 
 
 def batch_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +280,14 @@ def batch_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
     events = materialized(spark, batched_events(spark, folder), folder, "batch_metrics_reports", "batched")
     out = f"{job_dir(spark, 'batch_metrics_reports', folder)}/reports"
     write_report(build_report(events, BATCH), out, BATCH, mode="overwrite")
-    return spark.read.text(out).select(F.col("batch_id").cast("long"), F.col("value").alias("report"))
+    return written_reports(spark, out)
+
+
+def written_reports(spark: SparkSession, root: str) -> DataFrame:
+    """``batch_id`` and ``report`` of all batches under ``root``, which may be none."""
+    if not batch_folders(spark, root):
+        return spark.createDataFrame([], "batch_id bigint, report string")
+    return spark.read.text(root).select(F.col("batch_id").cast("long"), F.col("value").alias("report"))
 
 
 def events_per_window_watermarked(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,10 +374,12 @@ def fleet_stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     out = job_dir(spark, "fleet_stream_fan_out", folder)
     messages = read_topic_dump_stream(spark, folder, file_glob="gps_messages.parquet")
     stream_jobs.await_all(stream_jobs.fan_out(messages, out))
-    history = spark.read.parquet(f"{out}/history").groupBy("batch_id").agg(F.count(F.lit(1)).alias("rows"))
-    topic = spark.read.schema("value string").json(f"{out}/topic").agg(F.count(F.lit(1)).alias("rows"))
-    reports = spark.read.text(f"{out}/reports").groupBy(F.col("batch_id").cast("long").alias("batch_id")).agg(
-        F.count(F.lit(1)).alias("rows"))
+    rows = F.count(F.lit(1)).alias("rows")
+    stored = spark.read.schema(tracking_schema()).parquet(f"{out}/history") if batch_folders(spark, f"{out}/history") else (
+        spark.createDataFrame([], tracking_schema()))
+    history = stored.groupBy("batch_id").agg(rows)
+    topic = spark.read.schema("value string").json(f"{out}/topic").agg(rows)
+    reports = written_reports(spark, f"{out}/reports").groupBy("batch_id").agg(rows)
     return (
         history.select(F.lit("history").alias("sink"), "batch_id", "rows")
         .unionByName(topic.select(F.lit("topic").alias("sink"), F.lit(None).cast("long").alias("batch_id"), "rows"))

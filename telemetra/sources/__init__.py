@@ -2,7 +2,6 @@
 
 from telemetra.sources.batches import assign_batches, read_batch_offsets
 from telemetra.sources.topics import (
-    distinct_messages,
     distinct_rows,
     read_enriched_stream,
     read_kafka_stream,
@@ -13,7 +12,6 @@ from telemetra.sources.tracking import read_tracking_rows
 
 __all__ = [
     "assign_batches",
-    "distinct_messages",
     "distinct_rows",
     "read_batch_offsets",
     "read_enriched_stream",

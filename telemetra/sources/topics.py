@@ -10,35 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telemetra.schema import MESSAGE_COLUMNS, topic_dump_schema
+from telemetra.schema import topic_dump_schema
 
 
-def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
+def read_topic_dump(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
     """Read a Parquet dump of topic messages with its fixed schema.
 
-    Parsing runs right after the scan, so the scan's partitions set its
-    parallelism.  A dump stored in fewer splits than the cluster has cores
-    (one small file) is spread over the cores first; large dumps, with many
-    splits, are read as they are.
+    Parsing runs right after the scan, so the scan's splits set its parallelism.
+    ``partitions`` spreads a dump stored in too few splits.
     """
     dump = spark.read.schema(topic_dump_schema()).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if dump.rdd.getNumPartitions() < cores:
-        dump = dump.repartition(cores)
-    return dump
-
-
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per message identity.
-
-    Rows equal in partition and offset are copies of one message: whole
-    identical rows.  A distinct over the whole row therefore keeps one per
-    identity, and it runs as a hash aggregation with map-side combining
-    (keeping "any" row per identity would need a sort aggregation, since the
-    payload is binary).  The shuffle spreads evenly: a group holds one
-    message's copies.
-    """
-    return messages.select(*MESSAGE_COLUMNS, "value").distinct()
+    return dump.repartition(partitions) if partitions else dump
 
 
 def distinct_rows(events: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,7 +23,7 @@ from telemetra.operators.enrich import enrich_events
 from telemetra.operators.parse import parse_dashboard_messages, parse_gps_messages
 from telemetra.operators.windows import events_per_window
 from telemetra.schema import MESSAGE_KEY
-from telemetra.streaming.files import batch_folders, remove_folder, write_once
+from telemetra.streaming.files import batch_folders, committed, remove_folder, write_once
 
 log = logging.getLogger(__name__)
 from telemetra.streaming.sinks import (
@@ -82,15 +83,17 @@ class KeyedUpdates:
     """Write the rows an update-mode aggregation changed in a batch to ``batch_id=<n>``.
 
     Readers take, per key, the row of the greatest batch id (``latest_state``).
-    Each batch's folder is written once; a replay of a committed batch leaves it.
+    A replay leaves a committed batch as it is; rows that a half-finished attempt
+    left are equal to the new ones, so readers see one state either way.
     """
 
     def __init__(self, root: str):
         self.root = root
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        write_once(batch.sparkSession, lambda path: batch.write.mode("append").parquet(path),
-                   f"{self.root}/batch_id={batch_id}")
+        path = f"{self.root}/batch_id={batch_id}"
+        if not committed(batch.sparkSession, path):
+            batch.write.mode("append").parquet(path)
 
 
 def latest_state(spark, root: str, key: list[str]) -> DataFrame:
@@ -165,12 +168,10 @@ class LiveSnapshot:
             previous = spark.read.parquet(self.snapshot_path(earlier[-1]))
             incoming = incoming.unionByName(previous).dropDuplicates(MESSAGE_KEY)
         snapshot = live_ops.recent_events(incoming, self.n)
-        write_once(spark, lambda path: snapshot.write.mode("append").parquet(path), self.snapshot_path(batch_id))
+        write_once(spark, snapshot, self.snapshot_path(batch_id))
         live = live_ops.live_events(spark.read.parquet(self.snapshot_path(batch_id)))
         for name, metric in LIVE_METRICS.items():
-            result = metric(live)
-            write_once(spark, lambda path, df=result: df.write.mode("append").parquet(path),
-                       f"{self.root}/metrics/batch_id={batch_id}/{name}")
+            write_once(spark, metric(live), f"{self.root}/metrics/batch_id={batch_id}/{name}")
         self.written.append(batch_id)
         while len(self.written) > self.retain:
             old = self.written.pop(0)
@@ -236,10 +237,13 @@ def fan_out(messages: DataFrame, root: str, trigger: str | None = None,
 
 
 def await_all(queries) -> None:
-    """Wait for every query to finish and raise the first failure."""
-    items = queries.values() if isinstance(queries, dict) else [queries]
-    for q in items:
-        q.awaitTermination()
-    for q in items:
-        if q.exception() is not None:
-            raise RuntimeError(f"streaming query {q.name or q.id} failed: {q.exception()}")
+    """Wait for every query to finish; raise a failure as soon as it happens."""
+    running = list(queries.values()) if isinstance(queries, dict) else [queries]
+    while running:
+        for q in list(running):
+            try:
+                ended = q.awaitTermination(1)
+            except StreamingQueryException as failure:
+                raise RuntimeError(f"streaming query {q.name or q.id} failed: {failure}") from failure
+            if ended:
+                running.remove(q)

@@ -40,3 +40,9 @@ def test_batch_range_join_uses_equality_keys(spark, data_dir):
     df.collect()
     plan = _plan(df)
     assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_only_needed_columns_are_shuffled(spark, data_dir):
+    plan = _plan(jobs.hourly_metrics(spark, os.path.join(data_dir, "sf0.001")))
+    keys = [line for line in plan.splitlines() if "HashAggregate(keys=" in line]
+    assert keys and not any("driver_name" in line for line in keys)
