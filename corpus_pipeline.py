@@ -49,7 +49,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mixture: ``slot`` gives the order, ``text`` the words used."""
     pieces, _ = mix_sources(docs, SOURCE_WEIGHTS, MIXTURE_SHARE)
-    return cut_texts(pieces.join(docs.select("doc_id", "lang", "source", "text"), "doc_id"))
+    return cut_texts(pieces.drop("row").join(docs.select("doc_id", "lang", "source", "text"), "doc_id"))
 
 
 STAGES = [
