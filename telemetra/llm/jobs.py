@@ -78,8 +78,8 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mixture of all sources takes from every document."""
     pieces, sizes = mix_sources(read_table(spark, folder, "documents"), SOURCE_WEIGHTS, MIXTURE_SHARE)
-    taken = pieces.groupBy("doc_id").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
-    return sizes.join(taken, "doc_id", "left").select(
+    taken = pieces.groupBy("row").agg(F.sum(F.col("last") - F.col("first")).alias("taken"))
+    return sizes.join(taken, "row", "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")
     )
 

@@ -27,9 +27,12 @@ PARTS = 4096
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
-    """``doc_id``, ``source`` and ``size``, the number of words."""
+    """``row``, a number for each row, ``doc_id``, ``source`` and ``size``, the number of words.
+
+    The numbers differ between calls; store the result before using it twice.
+    """
     words_in = F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+"))
-    return documents.select("doc_id", "source", F.coalesce(words_in, F.lit(0)).cast("long").alias("size"))
+    return documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "source", F.coalesce(words_in, F.lit(0)).cast("long").alias("size"))
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, most_uses: float = MOST_USES) -> DataFrame:
@@ -87,27 +90,29 @@ def mix_sources(
 ) -> tuple[DataFrame, DataFrame]:
     """The mixture as pieces of documents, and the sizes and targets behind it.
 
-    Pieces: ``slot`` (place in the mixture), ``doc_id``, ``first`` and ``last``
-    word (from 0, end exclusive) and ``use`` (0, then 1 for a repeat).  Slots that
+    Pieces: ``slot`` (place in the mixture), ``row``, ``doc_id``, ``first`` and
+    ``last`` word (from 0, end exclusive) and ``use`` (0, then 1 for a repeat).  Slots that
     the schedule leaves over at its end come last, with a NULL slot.  Every
     source contributes its target, rounded to a word.
 
-    Sizes: ``doc_id``, ``size``, ``source_size`` and ``target`` of every document.
+    Sizes: ``row``, ``doc_id``, ``size``, ``source_size`` and ``target`` of every
+    document.  ``row`` links both tables, even where a ``doc_id`` repeats or is NULL.
     A NULL source is a source of its own; a document without words adds no piece.
     """
     sizes = stored(word_counts(documents))
     targets = stored(source_targets(sizes, weights, share))
     known = sizes.join(F.broadcast(targets) if targets.count() < 10_000 else targets, sizes["source"].eqNullSafe(targets["source"]))
-    known = known.select("doc_id", "size", "number", "source_size", "target")
+    known = known.select("row", "doc_id", "size", "number", "source_size", "target")
     mark = F.xxhash64("doc_id", F.lit(seed))
     lined = known.where("size > 0").withColumn("mark", mark).withColumn("part", F.pmod(F.shiftright("mark", 20), F.lit(PARTS)))
-    lined = running_total(lined, "number", "part", ["mark", "doc_id"], "size", "start")
+    lined = running_total(lined, "number", "part", ["mark", "doc_id", "size", "row"], "size", "start")
     used = lined.withColumn("use", F.explode(F.sequence(F.lit(0), F.lit(MOST_USES - 1)))).withColumn("start", F.col("start") + F.col("use") * F.col("source_size"))
     used = used.withColumn("stop", F.least(F.col("start") + F.col("size"), F.round("target").cast("long"))).where("start < stop")
     block = F.explode(F.sequence(F.floor(F.col("start") / block_words), F.floor((F.col("stop") - 1) / block_words)))
     pieces = used.withColumn("block", block).select(
         "number",
         "block",
+        "row",
         "doc_id",
         "use",
         (F.greatest("start", F.col("block") * block_words) - F.col("start")).alias("first"),
@@ -115,7 +120,7 @@ def mix_sources(
     )
     total = targets.agg(F.sum("target")).first()[0] or 0.0
     slots = schedule(targets, int(total / block_words) + 1 if total else 0, total or 1.0)
-    return pieces.join(slots, ["number", "block"], "left").select("slot", "doc_id", "first", "last", "use"), known.drop("number")
+    return pieces.join(slots, ["number", "block"], "left").select("slot", "row", "doc_id", "first", "last", "use"), known.drop("number")
 
 
 def cut_texts(pieces: DataFrame) -> DataFrame:

@@ -147,8 +147,8 @@ def judge_quality(documents: DataFrame, most_distance: float = MOST_DISTANCE) ->
     judged = rows.where("not base_failed")
     large = judged.groupBy("group").count().where(F.col("count") >= LEAST_GROUP).select("group", F.col("group").alias("judged_by"))
     judged = stored(judged.join(large, "group", "left").withColumn("judged_by", F.coalesce("judged_by", F.lit(0))))
-    near = robust_distances(judged, ["judged_by"]).select("doc_id", "distance").dropDuplicates(["doc_id"])
-    return rows.join(near, "doc_id", "left").select(
+    near = robust_distances(judged, ["judged_by"])
+    return near.unionByName(rows.where("base_failed"), allowMissingColumns=True).select(
         "doc_id",
         "n_words",
         "word_chars",

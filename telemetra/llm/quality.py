@@ -116,11 +116,12 @@ def keep_largest(scored: DataFrame, count: int, bins: int = 100) -> DataFrame:
         left -= row["count"]
     if cut is None:
         return binned.withColumn("kept", F.lit(True)).drop("bin")
-    last = binned.where(F.col("bin") == cut).orderBy(F.desc("key"), "doc_id").select("key", "doc_id").limit(left)
-    last = last.agg(F.min(F.struct("key", -F.col("doc_id"))).alias("last")).first()["last"]
+    place = F.coalesce("doc_id", F.lit(-1))
+    last = binned.where(F.col("bin") == cut).select("key", place.alias("place")).orderBy(F.desc("key"), "place").limit(left)
+    last = last.agg(F.min(F.struct("key", -F.col("place"))).alias("last")).first()["last"]
     if last is None:
         return binned.withColumn("kept", F.col("bin") > cut).drop("bin")
-    at_most = (F.col("key") > last[0]) | ((F.col("key") == last[0]) & (F.col("doc_id") <= -last[1]))
+    at_most = (F.col("key") > last[0]) | ((F.col("key") == last[0]) & (place <= -last[1]))
     return binned.withColumn("kept", (F.col("bin") > cut) | ((F.col("bin") == cut) & at_most)).drop("bin")
 
 

@@ -132,3 +132,21 @@ def test_urls(spark):
     found = {r.page_id: tuple(r)[1:] for r in judge_urls(pages, rules, patterns).collect()}
     assert found == dict(enumerate([*urls.values(), *urls.values()]))
     assert judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_and_mixed_apart(spark):
+    pick = random.Random(10)
+    rows = [(i, sentence(pick, 80), "en", "s") for i in range(120)]
+    rows += [(7, "short", "en", "s"), (7, sentence(pick, 90), "en", "t"), (None, sentence(pick, 70), "en", "s"), (None, None, None, None)]
+    documents = spark.createDataFrame(rows, DOCUMENT)
+    judged = judge_quality(documents).collect()
+    assert sorted(r.n_words for r in judged) == sorted(len((t or "").split()) for _, t, _, _ in rows)
+    assert all(r.kept == (not r.base_failed) for r in judged)
+    pieces, sizes = mix_sources(documents, (5, 2, 1), 1.5, block_words=64)
+    size = {r.row: r["size"] for r in sizes.collect()}
+    assert len(size) == len(rows)
+    taken = dict.fromkeys(size, 0)
+    for r in pieces.collect():
+        taken[r.row] += r["last"] - r.first
+    assert all(taken[row] <= 2 * size[row] for row in size)
+    assert sum(taken.values()) == pytest.approx(1.5 * sum(size.values()), abs=3)
