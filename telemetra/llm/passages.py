@@ -114,12 +114,12 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     passages.  ``doc_id`` must be unique.
     """
     paragraphs = find_paragraphs(documents)
-    place = F.struct("doc_id", "first")
-    shared = paragraphs.groupBy("key").agg(F.min(place).alias("least"), F.count("*").alias("places")).where("places > 1")
-    candidates = stored(paragraphs.join(shared.select("key", "least"), "key"))
-    leaders = candidates.where(place == F.col("least")).select("key", F.col("shingles").alias("other")).dropDuplicates(["key"])
-    pairs = candidates.where(place != F.col("least")).join(leaders, "key")
-    pairs = pairs.select("*", F.col("least.doc_id").alias("first_doc"), F.col("least.first").alias("first_word"))
+    # Plain numbers keep this aggregation, which sees every paragraph, small.
+    shared = paragraphs.groupBy("key").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("places")).where("places > 1")
+    candidates = stored(paragraphs.join(shared.select("key", "first_doc"), "key"))
+    leaders = candidates.where("doc_id = first_doc").groupBy("key").agg(F.min(F.struct("first", "shingles")).alias("leader"))
+    leaders = leaders.select("key", F.col("leader.first").alias("first_word"), F.col("leader.shingles").alias("other"))
+    pairs = candidates.join(leaders, "key").where("doc_id <> first_doc or first <> first_word")
     linked = stored(similar_to_first(pairs))
     name = lambda doc, word: F.struct(F.col(doc).alias("doc"), F.col(word).alias("word"))
     clusters = components(linked.select(name("doc_id", "first").alias("a"), name("first_doc", "first_word").alias("b")))
