@@ -25,7 +25,7 @@ from telemetra.operators.parse import parse_dashboard_messages as parse_live
 from telemetra.operators.parse import parse_gps_messages as parse_wire
 from telemetra.plans.report import metrics_report as build_report
 from telemetra.plans.report import write_report
-from telemetra.schema import ENRICHED_COLUMNS, LIVE_COLUMNS, MESSAGE_KEY, TRACKING_COLUMNS, tracking_schema
+from telemetra.schema import ENRICHED_COLUMNS, LIVE_COLUMNS, LIVE_METRIC_COLUMNS, MESSAGE_KEY, TRACKING_COLUMNS, tracking_schema
 from telemetra.session import job_dir, prepare_session, table_path
 from telemetra.sources import (
     assign_batches,
@@ -397,24 +397,34 @@ def minute_trend_stream(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.latest_state(spark, f"{out}/updates", ["minute"]).select("minute", "avg_speed", "event_count")
 
 
-def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the live view over the enriched topic read as a stream; return the final live events."""
+def run_live_view(spark: SparkSession, folder: str) -> str:
+    """Run the live view over the enriched topic to its end; return the folder of its snapshots and metrics."""
     prepare_session(spark)
     out = job_dir(spark, "live_snapshot", folder)
     messages = read_topic_dump_stream(spark, folder, file_glob="dashboard_messages.parquet")
     stream_jobs.await_all(stream_jobs.live_snapshot_stream(messages, out, f"{out}/checkpoint", trigger=None))
+    return out
+
+
+def live_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the live view over the enriched topic read as a stream; return the final live events."""
+    out = run_live_view(spark, folder)
     return live_ops.live_events(stream_jobs.latest_snapshot(spark, out)).select(*LIVE_COLUMNS)
 
 
 def live_snapshot_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Headline numbers of the live view as the running stream last stored them (last thousand events)."""
-    prepare_session(spark)
-    out = job_dir(spark, "live_snapshot", folder)
-    messages = read_topic_dump_stream(spark, folder, file_glob="dashboard_messages.parquet")
-    stream_jobs.await_all(stream_jobs.live_snapshot_stream(messages, out, f"{out}/checkpoint", trigger=None))
+    out = run_live_view(spark, folder)
     return stream_jobs.latest_metric(spark, out, "live_kpis")
 
 
+def live_snapshot_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """All other live metrics as the running stream stored them with its last snapshot, in one table."""
+    out = run_live_view(spark, folder)
+    names = [name for name in stream_jobs.LIVE_METRICS if name != "live_kpis"]
+    return stream_jobs.latest_metrics(spark, out, names).select(*LIVE_METRIC_COLUMNS)
+
+
 # Live view over the whole enriched topic -----------------------------------
 
 def parse_dashboard_messages(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,3 +76,12 @@ def tracking_schema() -> T.StructType:
         "inserted_at": T.TimestampType(),
     }
     return T.StructType([T.StructField(c, types.get(c, text), True) for c in TRACKING_COLUMNS])
+
+# Columns of the table that holds all live metrics of one snapshot.
+LIVE_METRIC_COLUMNS = (
+    "metric", "delay_count", "delay_pct", "top_status", "status_count", "status", "label", "count", "pct",
+    "vehicle_id", "avg_speed", "max_speed", "min_speed", "delays", "bin", "bin_start", "bin_end", "mean_speed",
+    "center_latitude", "center_longitude", "latitude_range", "longitude_range", "msg_partition", "msg_offset",
+    "msg_time", "delivery_id", "driver_name", "latitude", "longitude", "speed", "timestamp", "event_time",
+    "delay_flag", "eta_minutes", "data_type", "minute", "event_count",
+)

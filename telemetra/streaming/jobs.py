@@ -11,6 +11,7 @@ where it stopped.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -130,6 +131,7 @@ LIVE_METRICS = {
     "top_status": live_ops.top_status,
     "status_distribution": live_ops.status_distribution,
     "delay_distribution": live_ops.delay_distribution,
+    "vehicle_speed_stats": live_ops.vehicle_speed_stats,
     "vehicle_speed_delays": live_ops.vehicle_speed_delays,
     "vehicle_table": live_ops.vehicle_table,
     "speed_histogram": live_ops.speed_histogram,
@@ -195,6 +197,15 @@ def latest_metric(spark, root: str, name: str) -> DataFrame | None:
     return spark.read.parquet(f"{root}/metrics/batch_id={ids[-1]}/{name}")
 
 
+def latest_metrics(spark, root: str, names: list[str]) -> DataFrame:
+    """Several live metrics of the newest snapshot in one table, told apart by ``metric``.
+
+    Columns that a metric lacks are NULL.
+    """
+    stored = [latest_metric(spark, root, name).withColumn("metric", F.lit(name)) for name in names]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), stored)
+
+
 def live_snapshot_stream(messages: DataFrame, root: str, checkpoint: str,
                          n: int = defaults.RECENT_EVENTS,
                          trigger: str | None = defaults.LIVE_TRIGGER) -> StreamingQuery:

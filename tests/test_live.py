@@ -102,3 +102,19 @@ def test_minute_trend(live_events):
 def test_recent_events_is_top_k(spark, live_events):
     plan = live.recent_events(live_events, 3)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_stored_live_metrics_equal_the_operators_over_the_snapshot(spark, data_dir):
+    from telemetra.plans import jobs
+    from telemetra.streaming.jobs import LIVE_METRICS
+
+    folder = f"{data_dir}/sf0.001"
+    stored = jobs.live_snapshot_metrics(spark, folder).collect()
+    live = jobs.live_snapshot(spark, folder).persist()
+    for name, metric in LIVE_METRICS.items():
+        if name != "live_kpis":
+            expected = metric(live)
+            found = [tuple(r[c] for c in expected.columns) for r in stored if r.metric == name]
+            assert sorted(map(str, found)) == sorted(str(tuple(r)) for r in expected.collect()), name
+    assert {r.metric for r in stored} == set(LIVE_METRICS) - {"live_kpis"}
+    live.unpersist()
