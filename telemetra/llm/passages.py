@@ -1,11 +1,19 @@
 """Remove passages that repeat across or within documents.
 
-Texts are cut into short paragraphs at places that their own words choose, so a
-passage copied into the middle of another text falls apart in the same way there.
-MinHash bands over five-word shingles bring similar paragraphs together, their
-exact Jaccard similarity decides, and connected components form the clusters.  The
-first paragraph of a cluster stays; runs of the others are removed if they are
-long enough to be a passage and not a phrase.
+A passage is a copy if it shares 20 words in a row with an earlier text, and counts
+as one piece with edited parts as long as its five-word shingles stay similar.  Two
+passages of 20 words or more with a Jaccard similarity of 0.8 always share 20 words
+in a row, since each edit costs them several shingles.
+
+1. Anchors, eight-word windows that their own words choose, show which parts of a
+   text may be shared.  Every 20 words hold one, the same in each copy.
+2. All 20-word windows around shared anchors are compared by hash, which gives the
+   runs of copied words with their exact borders.
+3. Beyond a border, the shingles near it are compared with those near the same 20
+   words in all other texts.  This finds the short rest of a passage after an edit.
+
+Each step aggregates hashes, so a passage may have any number of copies and no pairs
+are formed.
 """
 
 from __future__ import annotations
@@ -17,118 +25,218 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.llm.components import components
 from telemetra.llm.hashing import mixed, windows, words
 from telemetra.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
-#: A paragraph ends at the least word-pair hash of every so many words.  Three
-#: times as many words always hold one whole paragraph of a copied passage.
-CUT_WORDS = 16
 #: Removed runs have at least this many words; smaller gaps inside are closed.
 LEAST_RUN, MOST_GAP = 20, 8
+ANCHOR_WORDS = 8
+#: Neighbouring anchor windows of which the least is chosen.
+CHOICE = LEAST_RUN - ANCHOR_WORDS + 1
 
 
-def paragraph_starts(hashes: np.ndarray) -> np.ndarray:
-    """First words of the paragraphs of one text, given its words' hashes."""
-    if len(hashes) <= CUT_WORDS + 1:
-        return np.zeros(min(len(hashes), 1), dtype=np.int64)
-    pairs = mixed(hashes[:-1] * np.uint64(5) + hashes[1:])
-    least = np.lib.stride_tricks.sliding_window_view(pairs, CUT_WORDS).argmin(axis=1) + np.arange(len(pairs) - CUT_WORDS + 1)
-    return np.unique(np.concatenate([[0], least]))
+def owners(bounds: np.ndarray, spots: np.ndarray) -> np.ndarray:
+    """The text that each of the ``spots`` lies in."""
+    return np.searchsorted(bounds, spots, "right") - 1
 
 
-def find_paragraphs(documents: DataFrame) -> DataFrame:
-    """A row per paragraph and band: ``key``, ``doc_id``, ``first`` and ``count``
-    of its words, and ``shingles``, its sorted distinct 32-bit shingle hashes.
+def find_anchors(documents: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``first`` word of every anchor."""
 
-    Paragraphs under five words have none.  One key stands for the whole paragraph,
-    so that exact copies always meet; it needs no ``shingles``, which are NULL.  Two paragraphs of under five shingles are
-    similar only if equal, and have no other key; longer ones have two MinHash bands.
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            for found in words(batch.column(1)):
+                hashes, bounds = windows(found, ANCHOR_WORDS)
+                if len(hashes) < CHOICE:
+                    continue
+                starts = np.arange(len(hashes) - CHOICE + 1)
+                least = np.lib.stride_tricks.sliding_window_view(hashes, CHOICE).argmin(axis=1) + starts
+                spots = np.unique(least[starts + CHOICE <= bounds[owners(bounds, starts) + 1]])
+                text = owners(bounds, spots)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(hashes[spots].view(np.int64)), pa.array(ids[found.first_text + text]), pa.array((spots - bounds[text]).astype(np.int32))],
+                    names=["key", "doc_id", "first"],
+                )
+
+    return documents.mapInArrow(choose, "key long, doc_id long, first int")
+
+
+def shared_windows(marked: DataFrame) -> DataFrame:
+    """All windows of ``LEAST_RUN`` words that hold one of a text's ``marks``.
+
+    ``again`` tells whether the same words stand earlier in the same text.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            marks = batch.column(2).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            rows = np.repeat(np.arange(len(ids)), batch.column(2).value_lengths().to_numpy(zero_copy_only=False))
+            for found in words(batch.column(1)):
+                hashes, bounds = windows(found, LEAST_RUN)
+                here = slice(*np.searchsorted(rows, [found.first_text, found.first_text + len(bounds) - 1]))
+                text = rows[here] - found.first_text
+                change = np.zeros(len(hashes) + 1, dtype=np.int64)
+                np.add.at(change, np.maximum(bounds[text] + marks[here] - CHOICE + 1, bounds[text]), 1)
+                np.add.at(change, np.minimum(bounds[text] + marks[here] + 1, bounds[text + 1]), -1)
+                spots = np.flatnonzero(np.cumsum(change)[:-1] > 0)
+                text, keys = owners(bounds, spots), hashes[spots]
+                order = np.lexsort((spots, keys, text))
+                again = np.zeros(len(spots), dtype=bool)
+                again[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(keys.view(np.int64)), pa.array(ids[found.first_text + text]), pa.array((spots - bounds[text]).astype(np.int32)), pa.array(again)],
+                    names=["key", "doc_id", "first", "again"],
+                )
+
+    return marked.select("doc_id", "text", "marks").mapInArrow(cut, "key long, doc_id long, first int, again boolean")
+
+
+def shingles_beside(marked: DataFrame) -> DataFrame:
+    """Shingles near given windows, with a ``key`` of window, side and shingle.
+
+    ``marks`` holds the ``first`` word and ``key`` of each window, whether to look
+    ``after`` it, and how many words to ``reach``.  ``again`` tells whether the
+    same shingle stands near the same words earlier in the text.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
+            every = batch.column(2).flatten()
+            first, key, after, reach = (every.field(i).to_numpy(zero_copy_only=False).astype(np.int64) for i in range(4))
+            rows = np.repeat(np.arange(len(ids)), batch.column(2).value_lengths().to_numpy(zero_copy_only=False))
             for found in words(batch.column(1)):
                 hashes, bounds = windows(found, SHINGLE_WORDS)
-                short = (hashes >> np.uint64(32)).astype(np.uint32)
-                owners, firsts, counts, begins = [], [], [], []
-                for row, (start, end) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
-                    starts = paragraph_starts(found.hashes[start:end])
-                    sizes = np.diff(np.append(starts, end - start))
-                    whole = sizes >= SHINGLE_WORDS
-                    owners.append(np.full(whole.sum(), ids[found.first_text + row]))
-                    firsts.append(starts[whole])
-                    counts.append(sizes[whole])
-                    begins.append(starts[whole] + bounds[row])
-                owners, firsts, counts, begins = (np.concatenate(x).astype(np.int64) for x in (owners, firsts, counts, begins))
-                if not len(owners):
+                here = slice(*np.searchsorted(rows, [found.first_text, found.first_text + len(bounds) - 1]))
+                text, begin = rows[here] - found.first_text, first[here]
+                # Where the same window comes again, that one looks on from there.
+                order = np.lexsort((begin, after[here], key[here], text))
+                step = np.diff(begin[order])
+                step[(np.diff(key[here][order]) != 0) | (np.diff(after[here][order]) != 0) | (np.diff(text[order]) != 0)] = 1 << 40
+                far = np.empty(len(begin), dtype=np.int64)
+                far[order] = np.where(after[here][order] > 0, np.append(step, 1 << 40), np.append(1 << 40, step)[: len(begin)])
+                far = np.minimum(far, reach[here])
+                low = np.where(after[here] > 0, begin + LEAST_RUN, np.maximum(begin - far, 0))
+                high = np.where(after[here] > 0, np.minimum(begin + LEAST_RUN + far, np.diff(bounds)[text]), begin - SHINGLE_WORDS + 1)
+                counts = np.maximum(high - low, 0)
+                if not counts.sum():
                     continue
-                sizes = counts - SHINGLE_WORDS + 1
-                ends = np.cumsum(sizes)
-                spots = np.arange(ends[-1]) + np.repeat(begins - ends + sizes, sizes)
-                values = short[spots]
-                one = np.minimum.reduceat(values, ends - sizes)
-                two = np.minimum.reduceat((values ^ np.uint32(0x5BD1E995)) * np.uint32(0x85EBCA6B), ends - sizes)
-                many = sizes >= 5
-                sums = np.add.reduceat(mixed(hashes[spots]), ends - sizes)
-                keys = np.concatenate([sums, mixed(one[many].astype(np.uint64)), mixed(two[many].astype(np.uint64) + np.uint64(1 << 40))])
-                texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(np.append(0, ends * 4)), pa.py_buffer(values)])
-                place = np.concatenate([np.arange(len(sizes)), np.flatnonzero(many), np.flatnonzero(many)])
-                compared = pa.concat_arrays([pa.nulls(len(sizes), pa.binary()), texts.take(pa.array(place[len(sizes) :])).cast(pa.binary())])
+                at = np.arange(counts.sum()) + np.repeat(low - np.cumsum(counts) + counts, counts)
+                salt = mixed(key[here].view(np.uint64) * np.uint64(2) + after[here].astype(np.uint64))
+                text, begin = np.repeat(text, counts), np.repeat(begin, counts)
+                keys = mixed(hashes[bounds[text] + at] + np.repeat(salt, counts))
+                order = np.lexsort((at, begin, keys, text))
+                at, begin, keys, text = at[order], begin[order], keys[order], text[order]
+                new = np.concatenate([[True], (keys[1:] != keys[:-1]) | (text[1:] != text[:-1])])
+                heads, group = np.flatnonzero(new), np.cumsum(new) - 1
+                original = begin == begin[heads][group]
+                again = at > np.maximum.reduceat(np.where(original, at, -1), heads)[group]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.astype(np.int64)), pa.array(owners[place]), pa.array(firsts[place].astype(np.int32)), pa.array(counts[place].astype(np.int32)), compared],
-                    names=["key", "doc_id", "first", "count", "shingles"],
+                    [pa.array(keys.view(np.int64)), pa.array(ids[found.first_text + text]), pa.array(at.astype(np.int32)), pa.array(again)],
+                    names=["key", "doc_id", "first", "again"],
                 )
 
-    return documents.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null").mapInArrow(cut, "key long, doc_id long, first int, count int, shingles binary")
+    return marked.select("doc_id", "text", "marks").mapInArrow(cut, "key long, doc_id long, first int, again boolean")
 
 
-def similar_to_first(pairs: DataFrame) -> DataFrame:
-    """Those ``pairs`` whose ``shingles`` and ``other`` are similar enough."""
+def copied_runs(places: DataFrame, length: int) -> DataFrame:
+    """Runs of neighbouring ``places`` whose words stand in an earlier text.
 
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for one, other in zip(batch.column("shingles").to_pylist(), batch.column("other").to_pylist(), strict=True):
-                same = one == other
-                if not same and one and other:
-                    a, b = set(np.frombuffer(one, np.uint32).tolist()), set(np.frombuffer(other, np.uint32).tolist())
-                    same = len(a & b) >= SIMILAR * len(a | b)
-                keep.append(same)
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["doc_id", "first", "count", "first_doc", "first_word"])
-
-    return pairs.select("doc_id", "first", "count", "first_doc", "first_word", "shingles", "other").mapInArrow(
-        check, "doc_id long, first int, count int, first_doc long, first_word int"
+    ``first_key`` and ``last_key`` are those of the windows at both ends.
+    """
+    # Plain numbers keep this aggregation, which sees every window, small.
+    firsts = places.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = places.join(firsts, "key").where("again or doc_id > kept_in")
+    island = F.col("first") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("first"))
+    return copies.withColumn("island", island).groupBy("doc_id", "island").agg(
+        F.min("first").alias("first"),
+        (F.max("first") + length).alias("last"),
+        F.collect_set("kept_in").alias("kept_in"),
+        F.min_by("key", "first").alias("first_key"),
+        F.max_by("key", "first").alias("last_key"),
+    ).drop("island")
+
+
+def borders(runs: DataFrame) -> DataFrame:
+    """Windows beside which a passage may go on: ``key``, ``after`` and ``reach``.
+
+    Pieces of under ``LEAST_RUN`` words, each after an edit, can add up to at most
+    0.8 times the run before the whole is no longer similar.
+    """
+    ordered = Window.partitionBy("doc_id").orderBy("first")
+    reach = F.ceil((F.col("last") - F.col("first")) * 0.8).cast("int") + MOST_GAP
+    before = F.col("first") - F.coalesce(F.lag("last").over(ordered), F.lit(0))
+    after = F.coalesce(F.lead("first").over(ordered) - F.col("last"), reach)
+    runs = runs.select("first_key", "last_key", reach.alias("reach"), before.alias("before"), after.alias("after"))
+    sides = F.array(
+        F.struct(F.col("first_key").alias("key"), F.lit(0).alias("after"), F.col("before").alias("free"), "reach"),
+        F.struct(F.col("last_key").alias("key"), F.lit(1).alias("after"), F.col("after").alias("free"), "reach"),
     )
+    asked = runs.select(F.explode(sides).alias("side")).select("side.*").where(F.col("free") >= SHINGLE_WORDS)
+    return asked.groupBy("key", "after").agg(F.max(F.least("reach", F.col("free") + MOST_GAP)).alias("reach"))
+
+
+def similar_runs(pieces: list[dict]) -> list[tuple[int, int, list[int]]]:
+    """Passages made of copied ``pieces`` of one text and the edits between them.
+
+    An edit of a few words changes the shingles over it here, and at least those over
+    its borders in the other text.
+    """
+    merged: list[list] = []
+    for piece in sorted(pieces, key=lambda p: (p["first"], p["last"])):
+        # Pieces are one if no shingle between them is missing.
+        if merged and piece["first"] <= merged[-1][1] - SHINGLE_WORDS + 1:
+            merged[-1][1] = max(merged[-1][1], piece["last"])
+            merged[-1][2].update(piece["kept_in"])
+        else:
+            merged.append([piece["first"], piece["last"], set(piece["kept_in"])])
+    first, last = np.array([m[0] for m in merged]), np.array([m[1] for m in merged])
+    same = last - first - SHINGLE_WORDS + 1
+    lost = np.append(0, first[1:] - last[:-1] + 2 * (SHINGLE_WORDS - 1))
+    # Sums of same - lost * SIMILAR / (1 - SIMILAR); a similar range has none below 0.
+    lost = np.where(np.append(0, first[1:] - last[:-1]) > MOST_GAP, 1 << 40, lost * round(SIMILAR / (1 - SIMILAR)))
+    ends = np.cumsum(same - lost)
+    best = np.maximum.accumulate(ends[::-1])[::-1]
+    farthest = np.searchsorted(-best, -(ends - same), "right") - 1
+    found: list[tuple[int, int, set]] = []
+    for start, stop in enumerate(farthest):
+        if last[stop] - first[start] < LEAST_RUN:
+            continue
+        kept = set().union(*(m[2] for m in merged[start : stop + 1])) if not found or last[stop] > found[-1][1] else set()
+        if found and first[start] - found[-1][1] <= MOST_GAP:
+            found[-1] = (found[-1][0], max(found[-1][1], int(last[stop])), found[-1][2] | kept)
+        else:
+            found.append((int(first[start]), int(last[stop]), kept))
+    return [(a, b, sorted(kept)) for a, b, kept in found]
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Passages to remove: ``doc_id``, ``first`` and ``last`` word (from 0, end
-    exclusive), and ``kept_in``, the documents in which their text stays.
+    exclusive), and ``kept_in``, the first documents that hold their text.
 
-    Each cluster of paragraphs stays in the document with the smallest id, at its
-    first place.  A NULL or empty text, and rows without ``doc_id``, have no
-    passages.  ``doc_id`` must be unique.
+    Words stay in the document with the smallest id, at their first place.  A NULL or
+    empty text, and rows without ``doc_id``, have no passages.  ``doc_id`` must be
+    unique.
     """
-    paragraphs = find_paragraphs(documents)
-    # Plain numbers keep this aggregation, which sees every paragraph, small.
-    shared = paragraphs.groupBy("key").agg(F.min("doc_id").alias("first_doc"), F.count("*").alias("places")).where("places > 1")
-    candidates = stored(paragraphs.join(shared.select("key", "first_doc"), "key"))
-    leaders = candidates.where("doc_id = first_doc").groupBy("key").agg(F.min(F.struct("first", "shingles")).alias("leader"))
-    leaders = leaders.select("key", F.col("leader.first").alias("first_word"), F.col("leader.shingles").alias("other"))
-    pairs = candidates.join(leaders, "key").where("doc_id <> first_doc or first <> first_word")
-    linked = stored(similar_to_first(pairs))
-    name = lambda doc, word: F.struct(F.col(doc).alias("doc"), F.col(word).alias("word"))
-    clusters = components(linked.select(name("doc_id", "first").alias("a"), name("first_doc", "first_word").alias("b")))
-    repeats = linked.select("doc_id", "first", "count").distinct().join(
-        clusters.where("member <> component").select(F.col("member.doc").alias("doc_id"), F.col("member.word").alias("first"), F.col("component.doc").alias("kept_in")),
-        ["doc_id", "first"],
-    )
-    ordered = Window.partitionBy("doc_id").orderBy("first")
-    begins = F.coalesce(F.col("first") - F.lag(F.col("first") + F.col("count")).over(ordered) > MOST_GAP, F.lit(True))
-    runs = repeats.withColumn("begins", begins.cast("int")).withColumn("run", F.sum("begins").over(ordered))
-    runs = runs.groupBy("doc_id", "run").agg(F.min("first").alias("first"), F.max(F.col("first") + F.col("count")).alias("last"), F.array_sort(F.collect_set("kept_in")).alias("kept_in"))
-    return runs.where(F.col("last") - F.col("first") >= LEAST_RUN).drop("run")
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
+    marked = lambda places, mark: texts.join(places.groupBy("doc_id").agg(F.collect_list(mark).alias("marks")), "doc_id")
+    anchors = find_anchors(texts)
+    shared = anchors.groupBy("key").count().where("count > 1").select("key")
+    places = stored(shared_windows(marked(stored(anchors.join(shared, "key").select("doc_id", "first")), "first")))
+    runs = stored(copied_runs(places, LEAST_RUN))
+    asked = stored(places.join(borders(runs), "key").select("doc_id", F.struct("first", "key", "after", "reach").alias("mark")))
+    beside = copied_runs(stored(shingles_beside(marked(asked, "mark"))), SHINGLE_WORDS)
+    pieces = runs.unionByName(beside).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "kept_in")).alias("pieces"))
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(doc, *run) for doc, found in zip(*(c.to_pylist() for c in batch.columns), strict=True) for run in similar_runs(found)]
+            columns = list(zip(*rows, strict=True)) or [[], [], [], []]
+            kinds = (pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["doc_id", "first", "last", "kept_in"])
+
+    return pieces.mapInArrow(join, "doc_id long, first int, last int, kept_in array<long>")

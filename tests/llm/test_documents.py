@@ -13,7 +13,7 @@ from telemetra.llm.outliers import judge_quality
 from telemetra.llm.passages import repeated_passages
 from telemetra.llm.quality import resample_documents
 from telemetra.llm.urls import HostRule, PatternRule, judge_urls
-from tests.llm.brute import benchmark_hits, text_counts
+from tests.llm.brute import benchmark_hits, shingles, text_counts
 
 DOCUMENT = "doc_id long, text string, lang string, source string"
 
@@ -56,6 +56,26 @@ def test_repeated_passages_stay_once(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_edited_passages_are_found_to_their_borders(spark):
+    pick = random.Random(16)
+    rows, expected = [], {}
+    for i in range(120):
+        passage = sentence(pick, pick.choice((51, 60, 80))).split()
+        copy = list(passage)
+        if i % 3:
+            copy[pick.randrange(5, len(copy) - 5)] = "edited"
+            assert len(shingles(" ".join(copy)) & shingles(" ".join(passage))) >= 0.8 * len(shingles(" ".join(copy)) | shingles(" ".join(passage)))
+        # An earlier text shares only the middle of the passage.
+        middle = passage[15:40] if i % 2 else []
+        for doc, held in ((i, middle), (1000 + i, passage), (2000 + i, copy)):
+            before = sentence(pick, pick.randrange(30, 90), "mnopqrstuvwx").split()
+            rows.append((doc, " ".join([*before, *held, *sentence(pick, 40, "mnopqrstuvwx").split()])))
+            expected[doc] = len(before), len(before) + len(held)
+    found = {r.doc_id: (r.first, r["last"]) for r in repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {d: p for d, p in found.items() if d >= 2000} == {d: p for d, p in expected.items() if d >= 2000}
+    assert {d: p for d, p in found.items() if d < 2000} == {1000 + i: (expected[1000 + i][0] + 15, expected[1000 + i][0] + 40) for i in range(1, 120, 2)}
+
+
 def test_mixture_reaches_its_targets(spark):
     pick = random.Random(7)
     sources = ["a"] * 40 + ["b"] * 200 + ["c"] * 5 + [None] * 20
