@@ -51,8 +51,7 @@ def test_repeated_passages_stay_once(spark):
     for r in rows:
         start = min(holders[r.doc_id], len(texts[r.doc_id].split()) - 80)
         assert list(r.kept_in) == [3]
-        assert start <= r.first < r.last <= start + 80
-        assert r.last - r.first >= 40
+        assert (r.first, r["last"]) == (start, start + 80)
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
