@@ -27,8 +27,6 @@ PATTERNS = {
     "card": ("", r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": ("+", r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
-#: A token with a digit or an @, the only ones that can be identifiers.
-TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
 ROUNDS = 3
 #: A trusted context introduces at least this many different seeds, and its
 #: confidence is at least this high.
@@ -62,24 +60,49 @@ def is_valid(kind: str, value: Column) -> Column:
 
 
 def find_patterned(documents: DataFrame) -> DataFrame:
-    """``row``, ``base`` spans by pattern, and all possible ``tokens``."""
-    cuts = identified(documents).select("row", *(F.when(F.col("text").contains(sign), cut_at("text", p)).alias(k) for k, (sign, p) in PATTERNS.items()), cut_at("text", TOKEN).alias("token"))
+    """``row``, ``base`` spans by pattern, and the ``seeds`` that they give.
+
+    A seed is the word that a span begins in, with the word before it, both hashed.
+    """
+    texts = identified(documents)
+    cuts = texts.select("row", "text", *(F.when(F.col("text").contains(sign), cut_at("text", p)).alias(k) for k, (sign, p) in PATTERNS.items()))
     none = F.array().cast(SPAN)
 
     def valid(kind: str) -> Column:
         found = F.when(F.col(kind).isNotNull(), matches(F.col(kind), kind))
         return F.coalesce(F.filter(found, lambda span: is_valid(kind, span["value"])), none)
 
-    kept = [valid(kind) for kind in PATTERNS]
-    return cuts.select("row", F.concat(*kept).alias("base"), matches(F.col("token"), "other").alias("tokens"))
+    def seed(span: Column) -> Column:
+        begin = F.greatest(span["start"] - 200, F.lit(0))
+        before = F.substring(F.col("text"), (begin + 1).cast("int"), (span["start"] - begin).cast("int"))
+        after = F.substring(F.col("text"), (span["start"] + 1).cast("int"), (span["end"] - span["start"] + 200).cast("int"))
+        word = F.concat(F.regexp_extract(before, r"(\S*+)$", 1), F.regexp_extract(after, r"^(\S*)", 1))
+        return F.struct(F.xxhash64(F.lower(F.regexp_extract(before, r"(?<!\S)(\S++)\s++\S*+$", 1))).alias("context"), F.xxhash64(word).alias("value"))
+
+    found = cuts.select("row", "text", F.concat(*(valid(kind) for kind in PATTERNS)).alias("base"))
+    return found.select("row", "base", F.transform("base", seed).alias("seeds"))
+
+
+def words_in_context(documents: DataFrame) -> DataFrame:
+    """``row``, hashed ``context`` and ``value``, and ``place`` of every word but the first.
+
+    ``place`` counts the pieces between single white-space characters.
+    """
+    pieces = F.filter(F.transform(F.split("text", r"\s", -1), lambda word, i: F.struct(word.alias("word"), i.alias("place"))), lambda x: x["word"] != "")
+
+    def follow(found: Column) -> Column:
+        pair = lambda x, i: F.struct(F.xxhash64(F.lower(F.get(found, i - 1)["word"])).alias("context"), F.xxhash64(x["word"]).alias("value"), x["place"].alias("place"))
+        return F.slice(F.transform(found, pair), 2, F.greatest(F.size(found) - 1, F.lit(0)))
 
+    return identified(documents).select("row", F.explode(let(pieces, follow)).alias("pair")).select("row", "pair.*")
 
-def trusted_contexts(uses: DataFrame) -> DataFrame:
+
+def trusted_contexts(edges: DataFrame) -> DataFrame:
     """Contexts that mostly introduce identifiers.
 
-    ``uses`` has ``context``, ``value`` and ``seed``, one row per token.
+    ``edges`` has ``context``, ``value``, their number ``n`` and ``seed``, whether
+    the value is a known identifier.
     """
-    edges = stored(uses.groupBy("context", "value").agg(F.count("*").alias("n"), F.max("seed").alias("seed")))
     values = edges.groupBy("value").agg(F.max("seed").cast("double").alias("score"))
     for _ in range(ROUNDS):
         contexts = edges.join(values, "value").groupBy("context").agg(
@@ -92,6 +115,25 @@ def trusted_contexts(uses: DataFrame) -> DataFrame:
     return contexts.where(F.col("confidence") >= LEAST_CONFIDENCE).select("context")
 
 
+def spans_at(places: Column) -> Column:
+    """Spans of the words of ``text`` at sorted ``places``, without final punctuation."""
+    split = F.split("text", r"\s", -1)
+
+    def locate(pieces: Column) -> Column:
+        start = F.struct(F.lit(0).alias("place"), F.lit(0).cast("long").alias("at"), F.array().cast(SPAN).alias("spans"))
+
+        def add(done, place):
+            passed = F.slice(pieces, done["place"] + 1, place - done["place"])
+            begin = done["at"] + F.length(F.array_join(passed, " ")) + F.when(place > done["place"], 1).otherwise(0)
+            value = F.regexp_replace(F.get(pieces, place), r"[\p{Punct}]+$", "")
+            span = F.struct(F.lit("other").alias("kind"), begin.alias("start"), (begin + F.length(value)).alias("end"), value.alias("value"), F.lit("").alias("before"))
+            return F.struct(place.alias("place"), begin.alias("at"), F.concat(done["spans"], F.array(span)).alias("spans"))
+
+        return F.aggregate(places, start, add, lambda done: done["spans"])
+
+    return let(split, locate)
+
+
 def find_personal_data(documents: DataFrame) -> DataFrame:
     """``row``, ``doc_id``, ``base`` and ``spans`` of every document.
 
@@ -103,24 +145,18 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     of the text.
     """
     found = stored(find_patterned(documents))
-    token = F.explode("tokens")
-    tokens = found.select("row", "base", token.alias("token")).select(
-        "row",
-        F.lower(F.regexp_extract("token.before", r"(\S+)\s+$", 1)).alias("context"),
-        F.xxhash64("token.value").alias("value"),
-        F.exists("base", lambda s: (s["end"] > F.col("token.start")) & (s["start"] < F.col("token.end"))).alias("seed"),
-        F.struct(
-            F.lit("other").alias("kind"),
-            F.col("token.start").alias("start"),
-            (F.col("token.start") + F.length(F.regexp_replace("token.value", r"[\p{Punct}]+$", ""))).alias("end"),
-            F.regexp_replace("token.value", r"[\p{Punct}]+$", "").alias("value"),
-            F.lit("").alias("before"),
-        ).alias("span"),
-    )
-    tokens = tokens.where("context <> ''")
-    more = tokens.where("not seed and span.start < span.end").join(trusted_contexts(tokens), "context")
-    more = more.groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("more"))
-    return found.join(more, "row", "left").select("row", "row.doc_id", "base", F.concat("base", F.coalesce("more", F.array().cast(SPAN))).alias("spans"))
+    seeds = stored(found.select(F.explode("seeds").alias("seed")).select("seed.*").distinct())
+    # Only these can become trusted, so only the words after them are counted.
+    candidates = stored(seeds.groupBy("context").count().where(F.col("count") >= LEAST_SEEDS).select("context"))
+    following = stored(words_in_context(documents).join(candidates, "context"))
+    known = seeds.select("value", F.lit(True).alias("known")).distinct()
+    edges = following.groupBy("context", "value").agg(F.count("*").alias("n")).join(known, "value", "left")
+    edges = stored(edges.select("context", "value", "n", F.coalesce("known", F.lit(False)).alias("seed")))
+    places = following.join(trusted_contexts(edges), "context").groupBy("row").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    more = identified(documents).join(places, "row").select("row", spans_at(F.col("places")).alias("more")).dropDuplicates(["row"])
+    apart = lambda span: (span["start"] < span["end"]) & ~F.exists("base", lambda s: (s["end"] > span["start"]) & (s["start"] < span["end"]))
+    others = F.filter(F.coalesce("more", F.array().cast(SPAN)), apart)
+    return found.join(more, "row", "left").select("row", "row.doc_id", "base", F.concat("base", others).alias("spans"))
 
 
 def redact(documents: DataFrame) -> DataFrame:
