@@ -24,7 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 STATISTICS = ("length", "symbols", "repeats", "lines", "letters")
 #: Share of a group that its estimate rests on, and estimation steps.
 BULK, STEPS = 0.75, 3
-#: Smaller groups are judged by the estimate over all documents.
+#: Smaller groups are judged by the estimate over all documents of their language,
+#: or over all documents if these are fewer too.
 LEAST_GROUP = 100
 #: Squared distance, far beyond the 0.9999 quantile of a normal bulk (25.7).
 MOST_DISTANCE = 80.0
@@ -143,11 +144,16 @@ def judge_quality(documents: DataFrame, most_distance: float = MOST_DISTANCE) ->
     counts = transformed(text_statistics(documents))
     group = F.struct(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("source", F.lit("")).alias("source"), F.col("source").isNull().alias("none"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    rows = stored(counts.withColumn("base_failed", failed).withColumn("group", F.xxhash64(group)))
+    rows = stored(counts.withColumn("base_failed", failed).withColumn("group", F.xxhash64(group)).withColumn("language", F.xxhash64(group["lang"])))
     judged = rows.where("not base_failed")
-    large = judged.groupBy("group").count().where(F.col("count") >= LEAST_GROUP).select("group", F.col("group").alias("judged_by"))
-    judged = stored(judged.join(large, "group", "left").withColumn("judged_by", F.coalesce("judged_by", F.lit(0))))
-    near = robust_distances(judged, ["judged_by"])
+    groups = judged.groupBy("group", "language").agg(F.count("*").alias("n"))
+    languages = groups.groupBy("language").agg(F.sum("n").alias("of_language"))
+    level = F.when(F.col("n") >= LEAST_GROUP, F.col("group")).when(F.col("of_language") >= LEAST_GROUP, F.col("language")).otherwise(0)
+    groups = stored(groups.join(languages, "language").select("group", level.alias("judged_by")))
+    # Each document counts in every estimate that it belongs to and that is needed.
+    levels = judged.withColumn("level", F.explode(F.array("group", "language", F.lit(0).cast("long"))))
+    levels = stored(levels.join(groups.select(F.col("judged_by").alias("level")).distinct(), "level"))
+    near = robust_distances(levels, ["level"]).join(groups, "group").where("level = judged_by")
     return near.unionByName(rows.where("base_failed"), allowMissingColumns=True).select(
         "doc_id",
         "n_words",

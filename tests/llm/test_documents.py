@@ -132,6 +132,16 @@ def test_quality_counts_and_outliers(spark):
     assert judge_quality(documents.limit(0)).count() == 0
 
 
+def test_small_groups_are_judged_by_their_language(spark):
+    pick = random.Random(19)
+    text = lambda: sentence(pick, pick.randrange(60, 200))
+    shout = lambda: " ".join(f"{w.upper()}#|" for w in text().split())
+    rows = [(i, text(), "en", "s") for i in range(200)] + [(200 + i, shout(), "de", "s") for i in range(200)]
+    rows += [(1000, text(), "en", "t"), (1001, shout(), "en", "t"), (1002, shout(), "en", "t"), (1003, shout(), "de", "t")]
+    found = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, DOCUMENT)).where("doc_id >= 1000").collect()}
+    assert found == {1000: True, 1001: False, 1002: False, 1003: True}
+
+
 def test_urls(spark):
     rules = [HostRule("allow", "org", "/"), HostRule("block", "example.org", "/es/"), HostRule("block", "com", "/de/")]
     patterns = [PatternRule(r"://[^/?#]*\bcasino\b", ("casino",)), PatternRule("/cgi-bin/", ("cgi", "bin"))]
