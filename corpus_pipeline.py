@@ -8,7 +8,7 @@ written as Parquet and read back as the next one's documents.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm.decontaminate import find_benchmark_passages
@@ -20,25 +20,40 @@ from telemetra.llm.similarity import similar_documents
 from telemetra.llm.storage import stored
 
 
+def row_key(text_hash: Column) -> Column:
+    """Tells rows apart that have no ``doc_id``, or share it, but not their text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_hash)
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("row", row_key(F.xxhash64(F.coalesce("text", F.lit("")))))
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that importance resampling keeps."""
     sample = resample_documents(docs, read_table(spark, folder, "labels"))
-    return docs.join(sample.where("kept").select("doc_id"), "doc_id", "left_semi")
+    kept = sample.where("kept").select(row_key(F.col("text_hash")).alias("row"))
+    return keyed(docs).join(kept, "row", "left_semi").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of similar ones.
 
-    Of rows that repeat a ``doc_id``, one stays.
+    Documents without an id come last.  Of rows that repeat both ``doc_id`` and text,
+    one stays.
     """
-    groups = similar_documents(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    rows = keyed(docs)
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "text")).select(F.col("doc_id").alias("row"), "component_id").distinct()
+    order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
+    firsts = rows.select("row", "doc_id").join(groups, "row").groupBy("component_id").agg(F.min(order).alias("first"))
+    return rows.join(firsts.select("first.row"), "row", "left_semi").dropDuplicates(["row"]).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without any window of a benchmark item."""
-    hits = find_benchmark_passages(docs, read_table(spark, folder, "benchmark"))
-    return docs.join(hits.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
+    rows = keyed(docs)
+    hits = find_benchmark_passages(rows.withColumn("doc_id", F.col("row")), read_table(spark, folder, "benchmark"))
+    return rows.join(hits.where("n_hit > 0").select(F.col("doc_id").alias("row")), "row", "left_anti").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,8 +63,10 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The training mixture: ``slot`` gives the order, ``text`` the words used."""
-    pieces, _ = mix_sources(docs, SOURCE_WEIGHTS, MIXTURE_SHARE)
-    return cut_texts(pieces.drop("row").join(docs.select("doc_id", "lang", "source", "text"), "doc_id"))
+    rows = keyed(docs).dropDuplicates(["row"])
+    pieces, _ = mix_sources(rows.withColumn("doc_id", F.col("row")), SOURCE_WEIGHTS, MIXTURE_SHARE)
+    pieces = pieces.drop("row").withColumnRenamed("doc_id", "row").join(rows.select("row", "doc_id", "lang", "source", "text"), "row")
+    return cut_texts(pieces.select("doc_id", "slot", "first", "last", "use", "lang", "source", "text"))
 
 
 STAGES = [

@@ -43,7 +43,7 @@ def digest(text: Column) -> Column:
 
 def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
     """Importance weight of every document, and whether the sample keeps it."""
-    return resample_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return resample_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")).drop("text_hash")
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,7 +85,7 @@ def log_ratios(counts: DataFrame) -> dict[int, float]:
 
 
 def weigh(documents: DataFrame, ratios: dict[int, float]) -> DataFrame:
-    """``doc_id`` and ``log_weight`` of every document."""
+    """``doc_id``, ``text_hash`` and ``log_weight`` of every document."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(BUCKETS + 1)  # the last entry is that of no pair
@@ -96,9 +96,9 @@ def weigh(documents: DataFrame, ratios: dict[int, float]) -> DataFrame:
                 singles, pairs = features(found)
                 sums = np.concatenate([[0], np.cumsum(table[singles] + table[pairs])])
                 weights[found.first_text : found.first_text + len(found.bounds) - 1] = np.diff(sums[found.bounds])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(weights)], names=["doc_id", "log_weight"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(weights)], names=["doc_id", "text_hash", "log_weight"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id long, log_weight double")
+    return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.coalesce("text", F.lit("")))).mapInArrow(score, "doc_id long, text_hash long, log_weight double")
 
 
 def keep_largest(scored: DataFrame, count: int, bins: int = 100) -> DataFrame:
@@ -126,7 +126,7 @@ def keep_largest(scored: DataFrame, count: int, bins: int = 100) -> DataFrame:
 
 
 def resample_documents(documents: DataFrame, labels: DataFrame, keep: int | None = None, seed: int = 0) -> DataFrame:
-    """``doc_id``, ``log_weight``, ``key`` and ``kept`` of every document.
+    """``doc_id``, ``text_hash``, ``log_weight``, ``key`` and ``kept`` of every document.
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; target text is of
     quality 1 and not toxic.  ``keep`` is the number of documents to sample; by
