@@ -28,8 +28,10 @@ PATTERNS = {
     "hex": r"[0-9a-f]{16,}+",
 }
 _VALUE = rf"^(?i:{KEYWORDS})[\"']?\x20*[:=]\x20*[\"']?"
-LEAST_LENGTH = 24
-TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{24,}+"
+TOKEN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}+"
+#: Letters alone are tested only if capitals stand inside.  Long words in a single case
+#: are left out, and with them random strings of such letters.
+TESTED = "[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z][A-Z]"
 #: Share of random strings among the dismissed tokens.
 FALSE_DISCOVERIES = 0.01
 ALPHABET = "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz+/-_="
@@ -52,7 +54,7 @@ def find_patterned(documents: DataFrame) -> DataFrame:
     }
     none = F.array().cast(SPAN)
     kept = [F.coalesce(F.filter(F.when(F.col(k).isNotNull(), matches(F.col(k), k)), test), none) for k, test in valid.items()]
-    mixed = F.filter(matches(F.col("token"), "random"), lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[A-Za-z]"))
+    mixed = F.filter(matches(F.col("token"), "random"), lambda s: s["value"].rlike(TESTED))
     return cuts.select("row", F.concat(*kept).alias("base"), mixed.alias("tokens"))
 
 
