@@ -9,11 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telemetra.llm import credentials, private
+from telemetra.llm.chat import format_conversations, read_windows
+from telemetra.llm.collocations import mine_collocations
 from telemetra.llm.decontaminate import find_benchmark_passages
 from telemetra.llm.licenses import find_licenses
 from telemetra.llm.mixing import mix_sources
 from telemetra.llm.outliers import judge_quality
 from telemetra.llm.passages import repeated_passages
+from telemetra.llm.periodic import find_periodic_runs
 from telemetra.llm.quality import resample_documents
 from telemetra.llm.similarity import similar_documents as join_similar_documents
 from telemetra.llm.spans import by_start, of_kind, written
@@ -124,3 +127,36 @@ def passages_to_remove(spark: SparkSession, folder: str) -> DataFrame:
 def quality_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document, and whether the rules keep it."""
     return judge_quality(read_table(spark, folder, "documents"))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """What the training windows of every conversation say when they are read back."""
+    windows = read_windows(format_conversations(conversations))
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    read = windows.select(
+        "conv_id", F.size("turns").alias("n"), F.length("text").alias("chars"),
+        F.struct("part", "window", said.alias("said"), F.array_join("learned", "").alias("learned")).alias("piece"),
+    )
+    joined = lambda field: F.array_join(F.transform("pieces", lambda p: p[field]), "")
+    whole = read.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.array_sort(F.collect_list("piece")).alias("pieces"), F.sum("chars").alias("formatted_chars"))
+    return whole.withColumn("learned", joined("learned")).select(
+        "conv_id", "n_turns", digest(joined("said")).alias("turns_sha256"),
+        F.length("learned").cast("long").alias("loss_chars"), digest(F.col("learned")).alias("loss_sha256"), "formatted_chars",
+    )
+
+
+def periodic_runs(documents: DataFrame) -> DataFrame:
+    """Number of periodic runs of every document, its longest run, and digests of all runs and of the collapsed text."""
+    order = lambda run: F.struct((-run["length"]).alias("shorter"), run["start"], run["period"])
+    found = find_periodic_runs(documents).withColumn("longest", F.array_min(F.transform("runs", order)))
+    length, period = -F.col("longest")["shorter"], F.col("longest")["period"]
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest")["start"].alias("start"), length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"), digest(lines).alias("runs_sha256"), digest(F.col("collapsed")).alias("collapsed_sha256"),
+    )
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of every language that stand together far more often than by chance."""
+    return mine_collocations(read_table(spark, folder, "documents"))

@@ -93,3 +93,43 @@ def text_counts(text: str | None) -> dict[str, int]:
 def phrase_places(text: str | None, phrases: dict[str, str]) -> list[tuple[int, str]]:
     found = [w.decode() for w in plain_words(text)]
     return sorted((i, label) for phrase, label in phrases.items() for i in range(len(found)) if found[i : i + len(phrase.split())] == phrase.split())
+
+
+def periodic_stretches(words: list[bytes]) -> list[tuple[int, int, int]]:
+    """Start, length and period of all stretches with four copies or more of their shortest part."""
+    found = []
+    for period in range(1, len(words) // 4 + 1):
+        start = 0
+        while start + period < len(words):
+            end = start
+            while end + period < len(words) and words[end] == words[end + period]:
+                end += 1
+            length = end - start + period
+            stretch = words[start : start + length]
+            if length >= max(6, 4 * period) and not any(stretch[d:] == stretch[:-d] for d in range(1, period)):
+                found.append((start, length, period))
+            start = end + 1
+    return sorted(found, key=lambda run: (run[0], run[2]))
+
+
+def collocations(documents: list[tuple[str | None, str | None]], least: int, top: int) -> list[tuple]:
+    """The best phrases per language, from counts of all phrases of up to five words."""
+    counts, sizes = {}, Counter()
+    for lang, text in documents:
+        lang = lang or "und"
+        lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\x0A-\x0D]", lowered):
+            words = re.findall(r"[^\x20\x09]+", piece)
+            sizes[lang] += len(words)
+            counts.setdefault(lang, Counter()).update(tuple(words[i : i + k]) for k in range(1, 6) for i in range(len(words) - k + 1))
+    rows = []
+    for lang, f in counts.items():
+        frequent = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        covered = {p[i:j] for p, a in frequent.items() for i in range(len(p)) for j in range(i + 1, len(p) + 1) if j - i < len(p) and a >= f[p[i:j]]}
+        scored = []
+        for p, a in frequent.items():
+            score, k = min((1000 * a * sizes[lang] // (f[p[:k]] * f[p[k:]]), k) for k in range(1, len(p)))
+            scored.append((-score, -a, " ".join(p).encode(), f[p[:k]], f[p[k:]]))
+        best = sorted(s for s in scored if tuple(s[2].decode().split(" ")) not in covered)[:top]
+        rows += [(lang, rank, name.decode(), -a, left, right, sizes[lang], -score) for rank, (score, a, name, left, right) in enumerate(best, 1)]
+    return sorted(rows)
