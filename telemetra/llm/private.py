@@ -4,7 +4,7 @@ E-mail addresses, IP addresses, card and phone numbers are found by pattern.
 They also serve as seeds.  The word before a seed is a context, and contexts and
 the values they introduce form a graph over the whole corpus.  Scores pass to and
 fro: a context is trusted by the share of its values that are known identifiers,
-and a value by the contexts that introduce it.  Trusted contexts then reveal
+and a value by how far the contexts that introduce it are trusted on average.  Trusted contexts then reveal
 identifiers that no pattern describes, such as account names.
 
 All of it runs in Spark's own expressions.
@@ -109,9 +109,8 @@ def trusted_contexts(edges: DataFrame) -> DataFrame:
             (F.sum(F.col("n") * F.col("score")) / (F.sum("n") + 1)).alias("confidence"), F.count_if("seed").alias("seeds")
         )
         contexts = stored(contexts.where(F.col("seeds") >= LEAST_SEEDS))
-        doubt = F.sum(F.col("n") * F.log(F.lit(1.0) - F.least("confidence", F.lit(0.999))))
-        linked = edges.join(contexts, "context").groupBy("value").agg(F.max("seed").alias("seed"), (1 - F.exp(doubt)).alias("score"))
-        values = linked.select("value", F.when(F.col("seed"), 1.0).otherwise(F.col("score")).alias("score"))
+        mean = F.sum(F.col("n") * F.col("confidence")) / F.sum("n")
+        values = edges.join(contexts, "context").groupBy("value").agg(F.when(F.max("seed"), 1.0).otherwise(mean).alias("score"))
     return contexts.where(F.col("confidence") >= LEAST_CONFIDENCE).select("context")
 
 
@@ -148,11 +147,12 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     seeds = stored(found.select(F.explode("seeds").alias("seed")).select("seed.*").distinct())
     # Only these can become trusted, so only the words after them are counted.
     candidates = stored(seeds.groupBy("context").count().where(F.col("count") >= LEAST_SEEDS).select("context"))
-    following = stored(words_in_context(documents).join(candidates, "context"))
     known = seeds.select("value", F.lit(True).alias("known")).distinct()
-    edges = following.groupBy("context", "value").agg(F.count("*").alias("n")).join(known, "value", "left")
-    edges = stored(edges.select("context", "value", "n", F.coalesce("known", F.lit(False)).alias("seed")))
-    places = following.join(trusted_contexts(edges), "context").groupBy("row").agg(F.array_sort(F.collect_set("place")).alias("places"))
+    edges = words_in_context(documents).join(candidates, "context").groupBy("context", "value").agg(F.count("*").alias("n"))
+    edges = stored(edges.join(known, "value", "left").select("context", "value", "n", F.coalesce("known", F.lit(False)).alias("seed")))
+    trusted = stored(trusted_contexts(edges))
+    # The texts are read again, since few of the words counted above follow a trusted context.
+    places = words_in_context(documents).join(trusted, "context").groupBy("row").agg(F.array_sort(F.collect_set("place")).alias("places"))
     more = identified(documents).join(places, "row").select("row", spans_at(F.col("places")).alias("more")).dropDuplicates(["row"])
     apart = lambda span: (span["start"] < span["end"]) & ~F.exists("base", lambda s: (s["end"] > span["start"]) & (s["start"] < span["end"]))
     others = F.filter(F.coalesce("more", F.array().cast(SPAN)), apart)

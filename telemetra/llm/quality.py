@@ -5,10 +5,13 @@ good documents) and one of the raw corpus, give each document the importance
 weight p_target / p_raw.  Documents are then sampled without replacement by
 those weights: the k largest sums of log weight and Gumbel noise are kept.
 
+A document's weight is that of an average passage of ``PASSAGE`` words from it, so that long
+documents are judged like short ones.  Labelled documents that the models don't see tell
+which weights good text has.
+
 Both models start from counts over whole tables.  A word or pair has a say only
 where the models differ clearly, by a factor of ``LEAST_RATIO`` and
-``LEAST_DEVIATIONS`` standard deviations, so that long documents don't gather
-noise.  The labelled documents must show the same difference: text that is
+``LEAST_DEVIATIONS`` standard deviations.  The labelled documents must show the same difference: text that is
 merely frequent, such as a page copied a thousand times, isn't held against it.
 """
 
@@ -28,8 +31,11 @@ BUCKETS = 1 << 18
 #: Labelled documents that the target model is fitted on, chosen by hash.
 MOST_LABELS = 20_000
 LEAST_RATIO, LEAST_DEVIATIONS = 2.0, 3.0
-#: As many documents are kept as have at least this log weight.
-LEAST_LOG_WEIGHT = -6.0
+#: Words that a log weight stands for; shorter texts count as if filled up with neutral words.
+PASSAGE = 100
+#: One label in so many is held out.  As many documents are kept as have the log weight that
+#: all but ``GOOD_LOST`` of the held-out good ones reach, or ``LEAST_LOG_WEIGHT`` without any.
+HELD_OUT, GOOD_LOST, LEAST_LOG_WEIGHT = 4, 0.01, -6.0
 
 
 def features(found: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +101,8 @@ def weigh(documents: DataFrame, ratios: dict[int, float]) -> DataFrame:
             for found in words(batch.column(1)):
                 singles, pairs = features(found)
                 sums = np.concatenate([[0], np.cumsum(table[singles] + table[pairs])])
-                weights[found.first_text : found.first_text + len(found.bounds) - 1] = np.diff(sums[found.bounds])
+                passages = np.maximum(np.diff(found.bounds) / PASSAGE, 1)
+                weights[found.first_text : found.first_text + len(found.bounds) - 1] = np.diff(sums[found.bounds]) / passages
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(weights)], names=["doc_id", "text_hash", "log_weight"])
 
     return documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64(F.coalesce("text", F.lit("")))).mapInArrow(score, "doc_id long, text_hash long, log_weight double")
@@ -130,7 +137,7 @@ def resample_documents(documents: DataFrame, labels: DataFrame, keep: int | None
 
     ``labels`` has ``doc_id``, ``quality`` and ``toxic``; target text is of
     quality 1 and not toxic.  ``keep`` is the number of documents to sample; by
-    default as many as have a log weight of ``LEAST_LOG_WEIGHT`` or more.  The
+    default as many as have the log weight of good text.  The
     noise follows from ``doc_id`` and ``seed``, so reruns agree.  A NULL or empty
     text has log weight 0.  Without labels all weights are 0.
     """
@@ -142,9 +149,12 @@ def resample_documents(documents: DataFrame, labels: DataFrame, keep: int | None
         .limit(MOST_LABELS)
     )
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    ratios = log_ratios(count_features(documents.join(F.broadcast(known), "doc_id", "left")))
+    held_out = F.pmod(F.xxhash64("doc_id", F.lit("held out")), F.lit(HELD_OUT)) == 0
+    ratios = log_ratios(count_features(documents.join(F.broadcast(known.where(~held_out)), "doc_id", "left")))
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     scored = stored(weigh(documents, ratios).withColumn("key", F.col("log_weight") - F.log(-F.log(uniform))))
     if keep is None:
-        keep = scored.where(F.col("log_weight") >= LEAST_LOG_WEIGHT).count()
+        good = scored.join(F.broadcast(known.where(held_out & F.col("target"))), "doc_id")
+        least = good.agg(F.percentile("log_weight", F.lit(GOOD_LOST)).alias("least")).first()["least"]
+        keep = scored.where(F.col("log_weight") >= (LEAST_LOG_WEIGHT if least is None else min(least, 0.0))).count()
     return keep_largest(scored, keep)
