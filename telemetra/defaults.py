@@ -39,3 +39,7 @@ LIVE_TRIGGER = "3 seconds"
 MEDIAN_ACCURACY = 10000
 # Relative standard error of approximate distinct counts.
 DISTINCT_RSD = 0.02
+
+# Status of an event that ends a delivery, compared exactly.
+DELIVERED_STATUS = "delivered"
+EARTH_RADIUS_KM = 6371.0

@@ -13,11 +13,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from telemetra.operators import arrival as arrival_ops
+from telemetra.operators import audit as audit_ops
 from telemetra.operators import dedupe as dedupe_ops
 from telemetra.operators import history as history_ops
 from telemetra.operators import live as live_ops
 from telemetra.operators import metrics as metric_ops
 from telemetra.operators import sequence as sequence_ops
+from telemetra.operators import timeline as timeline_ops
+from telemetra.operators import trips as trip_ops
 from telemetra.operators import validate as validate_ops
 from telemetra.operators import windows as window_ops
 from telemetra.operators.enrich import enrich_events
@@ -46,6 +50,7 @@ STATUS_COLUMNS = ("status", "speed", "eta_minutes", "latitude", "longitude")
 DELAY_COLUMNS = ("delay_flag", "speed", "eta_minutes")
 VEHICLE_COLUMNS = ("vehicle_id", "driver_name", "speed", "delay_flag", "eta_minutes", "latitude", "longitude")
 HOUR_COLUMNS = ("event_time", "speed", "delay_flag")
+TRIP_COLUMNS = ("delivery_id", "event_time", "status")
 
 
 # Inputs -------------------------------------------------------------------
@@ -228,6 +233,28 @@ def events_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return window_ops.events_per_window(enriched_events(spark, folder, "event_time"))
 
 
+def delivery_trips(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivery as a trip: start, end, duration, distance, delays and time of delivery."""
+    return trip_ops.delivery_trips(enriched_events(spark, folder, *TRIP_COLUMNS, "latitude", "longitude", "delay_flag"))
+
+
+def eta_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated against real arrival times, per status."""
+    events = materialized(spark, enriched_events(spark, folder, *TRIP_COLUMNS, "eta_minutes"), folder, "eta_accuracy", "events")
+    estimates = materialized(spark, trip_ops.arrival_estimates(events), folder, "eta_accuracy", "estimates")
+    return trip_ops.eta_accuracy(estimates)
+
+
+def predict_arrival(spark: SparkSession, folder: str) -> DataFrame:
+    """Remaining minutes of every event's delivery, predicted from the stored history.
+
+    The trained model stays in the job's folder, and a later run of the same job reads it.
+    """
+    history = history_ops.distinct_history(tracking(spark, folder))
+    model = arrival_ops.kept_arrival_model(spark, history, f"{job_dir(spark, 'predict_arrival', folder)}/model")
+    return arrival_ops.predict_arrivals(enriched_events(spark, folder, *TRIP_COLUMNS, "eta_minutes"), model)
+
+
 def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     """The eight-section report over all enriched events, as one row."""
     events = materialized(spark, enriched_events(spark, folder), folder, "metrics_report", "enriched")
@@ -271,6 +298,13 @@ def batch_events_per_window(spark: SparkSession, folder: str) -> DataFrame:
     return window_ops.events_per_window(batched_events(spark, folder, "event_time"), by=BATCH)
 
 
+def batch_message_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per micro-batch: messages missing from the dump, unreadable, dropped by a cleaning rule, or kept."""
+    offsets = read_batch_offsets(spark, table_path(folder, "batch_offsets"))
+    parsed = parse_wire(assign_batches(raw_messages(spark, folder), offsets), keep=("batch_id",))
+    return audit_ops.batch_message_audit(parsed, offsets)
+
+
 def batch_metrics_reports(spark: SparkSession, folder: str) -> DataFrame:
     """One report per non-empty micro-batch, saved as one JSON document per batch.
 
@@ -346,6 +380,14 @@ def history_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return sequence_ops.count_transitions(seq)
 
 
+def rebuild_tracking_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One complete history from the stored rows and both topics, written as a new table."""
+    out = f"{job_dir(spark, 'rebuild_tracking_history', folder)}/history"
+    merged = history_ops.merge_histories(tracking(spark, folder), enriched_events(spark, folder), live_messages(spark, folder))
+    merged.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def store_tracking_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The history after storing every recorded micro-batch it does not hold yet."""
     offsets = history_ops.offset_positions(read_batch_offsets(spark, table_path(folder, "batch_offsets")))
@@ -425,6 +467,14 @@ def live_snapshot_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return stream_jobs.latest_metrics(spark, out, names).select(*LIVE_METRIC_COLUMNS)
 
 
+def live_view_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """What the live view's headline tiles showed after each recorded micro-batch."""
+    offsets = read_batch_offsets(spark, table_path(folder, "dashboard_offsets"))
+    messages = assign_batches(live_messages(spark, folder), offsets)
+    save = lambda frame, name: materialized(spark, frame, folder, "live_view_timeline", name)
+    return timeline_ops.live_view_timeline(messages, offsets, save)
+
+
 # Live view over the whole enriched topic -----------------------------------
 
 def parse_dashboard_messages(spark: SparkSession, folder: str) -> DataFrame:
