@@ -40,8 +40,9 @@ from telemetra.sources import (
     read_tracking_rows,
 )
 from telemetra.streaming import jobs as stream_jobs
-from telemetra.streaming.files import batch_folders
-from telemetra.streaming.sinks import topic_sink
+from telemetra.streaming import replay
+from telemetra.streaming.files import batch_folders, committed, make_folder
+from telemetra.streaming.sinks import HistorySink, topic_sink
 
 BATCH = ["batch_id"]
 
@@ -52,6 +53,10 @@ VEHICLE_COLUMNS = ("vehicle_id", "driver_name", "speed", "delay_flag", "eta_minu
 HOUR_COLUMNS = ("event_time", "speed", "delay_flag")
 TRIP_COLUMNS = ("delivery_id", "event_time", "status")
 
+# Closed event-time windows as the stream writes them, and the partitions of its state.
+CLOSED_WINDOWS = "window struct<start:timestamp,end:timestamp>, delivery_count bigint"
+WINDOW_PARTITIONS = 4
+
 
 # Inputs -------------------------------------------------------------------
 
@@ -325,9 +330,25 @@ def written_reports(spark: SparkSession, root: str) -> DataFrame:
 
 
 def events_per_window_watermarked(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed five-minute windows as an append-mode stream emits them over the recorded batches."""
-    events = materialized(spark, batched_events(spark, folder), folder, "events_per_window_watermarked", "batched")
-    return window_ops.closed_window_counts(events)
+    """Closed five-minute windows, as a watermarked stream over the recorded micro-batches writes them.
+
+    Each window is written once, when it closes.  A rerun goes on from the checkpoint.
+    """
+    out = job_dir(spark, "events_per_window_watermarked", folder)
+    offsets = read_batch_offsets(spark, table_path(folder, "batch_offsets"))
+    messages = assign_batches(raw_messages(spark, folder), offsets).dropDuplicates(MESSAGE_KEY)
+    replay.stage_batches(messages, f"{out}/staged")
+    make_folder(spark, f"{out}/topic")
+    # Only the few open windows are state, so the stream runs with few partitions.
+    small = prepare_session(spark.newSession())
+    small.conf.set("spark.sql.shuffle.partitions", WINDOW_PARTITIONS)
+
+    def start():
+        events = stream_jobs.enriched_stream(read_topic_dump_stream(small, f"{out}/topic/*"), dedupe=False)
+        return stream_jobs.windowed_counts_stream(events, f"{out}/windows", f"{out}/checkpoint", trigger="0 seconds")
+
+    replay.feed_stream(spark, f"{out}/staged", f"{out}/topic", start)
+    return spark.read.schema(CLOSED_WINDOWS).parquet(f"{out}/windows")
 
 
 def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -389,13 +410,24 @@ def rebuild_tracking_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def store_tracking_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """The history after storing every recorded micro-batch it does not hold yet."""
+    """Append every recorded micro-batch that the history doesn't hold yet; return the whole history.
+
+    The given history is copied into the job's table first, and stays as it is.  A rerun
+    adds only rows that are still missing.
+    """
+    out = job_dir(spark, "store_tracking_rows", folder)
+    existing = tracking(spark, folder)
     offsets = history_ops.offset_positions(read_batch_offsets(spark, table_path(folder, "batch_offsets")))
     tagged = assign_batches(raw_messages(spark, folder), offsets, keep=("batch_id", "_position_base", "committed_at"))
     tagged = tagged.withColumn("_position", F.col("_position_base") + F.col("msg_offset"))
     carried = ("batch_id", "_position", "committed_at")
     events = distinct_rows(enrich_events(parse_wire(tagged, keep=carried), keep=carried))
-    return history_ops.append_new_batches(tracking(spark, folder), events).select(*TRACKING_COLUMNS)
+    replay.stage_batches(history_ops.unstored_events(existing, events), f"{out}/staged")
+    if not committed(spark, f"{out}/history"):
+        copied = existing.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        copied.partitionBy("batch_id").parquet(f"{out}/history")
+    replay.append_batches(spark, f"{out}/staged", HistorySink(path=f"{out}/history"))
+    return spark.read.schema(tracking_schema()).parquet(f"{out}/history").select(*TRACKING_COLUMNS)
 
 
 # Streams --------------------------------------------------------------------

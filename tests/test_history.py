@@ -6,9 +6,16 @@ All stored rows here are made up for the tests.
 from __future__ import annotations
 
 import datetime as dt
+import os
+
+import pytest
+from pyspark.sql import functions as F
 
 from telemetra.operators import history
-from telemetra.schema import tracking_schema
+from telemetra.plans import jobs
+from telemetra.schema import TRACKING_COLUMNS, tracking_schema
+from telemetra.streaming import replay
+from telemetra.streaming.sinks import HistorySink
 
 T0 = dt.datetime(2024, 1, 1, 12)
 NAN = float("nan")
@@ -43,22 +50,46 @@ def test_history_events_recompute_flag_and_eta(spark):
     assert got == {1: (True, 150.0), 4: (True, None), 5: (False, 50.0)}
 
 
-def test_append_new_batches_is_idempotent(spark):
+def test_appending_batches_is_idempotent(spark, scratch):
     existing = _rows(spark, [_row(1, 7, 10.0), _row(2, 7, 10.0)])
     fresh = spark.createDataFrame(
         [(7, 0, T0, "V9", "D9", "Bo", 1.0, 2.0, 3.0, "arriving", "t", True, 1.0),
          (9, 0, T0, "V9", "D9", "Bo", 1.0, 2.0, 3.0, "arriving", "t", None, 1.0),
-         (9, 1, T0, "V9", "D9", "Bo", 1.0, 2.0, 3.0, "arriving", "t", True, 1.0)],
+         (9, 1, T0, "V9", "D9", "Bo", 1.0, 2.0, 3.0, "arriving", "t", True, 1.0),
+         (12, 2, T0, "V9", "D9", "Bo", 1.0, 2.0, 3.0, "arriving", "t", True, 1.0)],
         "batch_id long, _position long, committed_at timestamp, vehicle_id string, delivery_id string, "
         "driver_name string, latitude double, longitude double, speed double, status string, timestamp string, "
         "delay_flag boolean, eta_minutes double")
-    once = history.append_new_batches(existing, fresh)
-    rows = sorted(tuple(r) for r in once.collect())
-    assert [r[0] for r in rows] == [1, 2, 3, 4]
-    assert [r[1] for r in rows] == [7, 7, 9, 9]
-    assert rows[2][10] is False
-    twice = history.append_new_batches(once, fresh)
-    assert sorted(tuple(r) for r in twice.collect()) == rows
+    new = history.unstored_events(existing, fresh)
+    replay.stage_batches(new, f"{scratch}/staged")
+    sink = HistorySink(path=f"{scratch}/history")
+    # An earlier run stored half of a batch before it ended.
+    sink(new.filter("batch_id = 9").limit(1), 9)
+    for _ in range(2):
+        replay.append_batches(spark, f"{scratch}/staged", sink)
+        rows = sorted(tuple(r) for r in spark.read.schema(tracking_schema()).parquet(f"{scratch}/history").select(*TRACKING_COLUMNS).collect())
+        assert [r[:2] for r in rows] == [(3, 9), (4, 9), (5, 12)]
+        assert rows[0][10] is False and rows[0][12] == T0
+
+
+def test_a_failing_append_fails_the_run(spark, scratch):
+    spark.range(4).withColumnRenamed("id", "batch_id").withColumn("x", F.lit(1)).write.partitionBy("batch_id").parquet(f"{scratch}/staged")
+
+    def sink(batch, batch_id):
+        if batch_id == 2:
+            raise OSError("disk full")
+
+    with pytest.raises(OSError, match="disk full"):
+        replay.append_batches(spark, f"{scratch}/staged", sink)
+
+
+def test_stored_history_is_whole_and_stays_so(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    once = sorted(map(str, jobs.store_tracking_rows(spark, folder).collect()))
+    assert sorted(map(str, jobs.store_tracking_rows(spark, folder).collect())) == once
+    given = set(map(str, jobs.tracking(spark, folder).collect()))
+    kept = jobs.batched_events(spark, folder).join(jobs.tracking(spark, folder).select("batch_id"), "batch_id", "left_anti").count()
+    assert given < set(once) and len(once) == len(given) + kept
 
 
 def test_write_history_without_copies(spark, scratch):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from telemetra.operators import windows
@@ -12,7 +13,8 @@ from telemetra.operators.enrich import enrich_events
 from telemetra.operators.parse import parse_gps_messages
 from telemetra.schema import ENRICHED_COLUMNS, topic_dump_schema
 from telemetra.sources import read_topic_dump_stream
-from telemetra.streaming import jobs
+from telemetra.streaming import jobs, replay
+from telemetra.streaming.files import make_folder
 from telemetra.streaming.sinks import HistorySink, ReportSink, published_messages
 from tests.golden import golden_messages
 
@@ -187,3 +189,40 @@ def test_window_counts_update_mode_final_state_equals_batch(spark, scratch):
     assert final == batch
     assert sorted((k.hour, k.minute, v) for k, v in final.items()) == [
         (7, 50, 1), (8, 0, 4), (8, 5, 1), (9, 0, 1), (9, 30, 1)]
+
+
+def test_fed_batches_survive_a_stop_between_them(spark, scratch):
+    rows = _batch_messages(spark)
+    replay.stage_batches(rows, f"{scratch}/staged")
+    make_folder(spark, f"{scratch}/topic")
+
+    def start():
+        events = jobs.enriched_stream(read_topic_dump_stream(spark, f"{scratch}/topic/*"), dedupe=False)
+        return jobs.windowed_counts_stream(events, f"{scratch}/windows", f"{scratch}/ckpt", trigger="0 seconds")
+
+    class Stopped(Exception):
+        """Raised to end a run early."""
+
+    def stop_after(moves):
+        real, done = replay.move_folder, []
+
+        def move(*args):
+            if len(done) == moves:
+                raise Stopped
+            done.append(real(*args))
+        return move
+
+    # The first run ends before its second batch; the next one goes on, and a third finds nothing to do.
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replay, "move_folder", stop_after(1))
+        with pytest.raises(Stopped):
+            replay.feed_stream(spark, f"{scratch}/staged", f"{scratch}/topic", start)
+    for _ in range(2):
+        replay.feed_stream(spark, f"{scratch}/staged", f"{scratch}/topic", start)
+        closed = sorted((r["window"]["start"], r["delivery_count"]) for r in spark.read.parquet(f"{scratch}/windows").collect())
+        assert [(s.hour, s.minute, n) for s, n in closed] == [(8, 0, 4), (8, 5, 1), (9, 0, 1)]
+
+
+def _batch_messages(spark):
+    batch = F.when(F.col("msg_offset").isin(BATCHES[0]), 0).when(F.col("msg_offset").isin(BATCHES[1]), 1).otherwise(2)
+    return golden_messages(spark).withColumn("batch_id", batch.cast("long"))
