@@ -423,11 +423,19 @@ def store_tracking_rows(spark: SparkSession, folder: str) -> DataFrame:
     carried = ("batch_id", "_position", "committed_at")
     events = distinct_rows(enrich_events(parse_wire(tagged, keep=carried), keep=carried))
     replay.stage_batches(history_ops.unstored_events(existing, events), f"{out}/staged")
-    if not committed(spark, f"{out}/history"):
-        copied = existing.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        copied.partitionBy("batch_id").parquet(f"{out}/history")
-    replay.append_batches(spark, f"{out}/staged", HistorySink(path=f"{out}/history"))
-    return spark.read.schema(tracking_schema()).parquet(f"{out}/history").select(*TRACKING_COLUMNS)
+    # The given rows may belong to very many batches, so they stay together; new ones get a folder per batch.
+    if not committed(spark, f"{out}/given"):
+        existing.write.mode("overwrite").parquet(f"{out}/given")
+    replay.append_batches(spark, f"{out}/staged", HistorySink(path=f"{out}/appended"))
+    given = spark.read.schema(tracking_schema()).parquet(f"{out}/given")
+    return given.unionByName(stored_batches(spark, f"{out}/appended")).select(*TRACKING_COLUMNS)
+
+
+def stored_batches(spark: SparkSession, root: str) -> DataFrame:
+    """History rows that the history sink appended under ``root``, which may be none."""
+    if not batch_folders(spark, root):
+        return spark.createDataFrame([], tracking_schema())
+    return spark.read.schema(tracking_schema()).parquet(root)
 
 
 # Streams --------------------------------------------------------------------
@@ -449,9 +457,7 @@ def fleet_stream_fan_out(spark: SparkSession, folder: str) -> DataFrame:
     messages = read_topic_dump_stream(spark, folder, file_glob="gps_messages.parquet")
     stream_jobs.await_all(stream_jobs.fan_out(messages, out))
     rows = F.count(F.lit(1)).alias("rows")
-    stored = spark.read.schema(tracking_schema()).parquet(f"{out}/history") if batch_folders(spark, f"{out}/history") else (
-        spark.createDataFrame([], tracking_schema()))
-    history = stored.groupBy("batch_id").agg(rows)
+    history = stored_batches(spark, f"{out}/history").groupBy("batch_id").agg(rows)
     topic = spark.read.schema("value string").json(f"{out}/topic").agg(rows)
     reports = written_reports(spark, f"{out}/reports").groupBy("batch_id").agg(rows)
     return (
