@@ -1,6 +1,7 @@
 """Column-level helpers: strict and lenient JSON field coercion and time parsing."""
 
 from telemetra.functions.coerce import (
+    exact_text,
     is_json_object,
     lenient_double,
     lenient_flag,
@@ -13,6 +14,7 @@ from telemetra.functions.time import event_time_from_text
 __all__ = [
     "event_time_from_text",
     "exact_mean",
+    "exact_text",
     "is_json_object",
     "lenient_double",
     "lenient_flag",

@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 # surrounding whitespace.  Group 1 is the number itself.
 DECIMAL_TEXT = r"^\s*([+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 
+# A JSON number and nothing else.
+NUMBER_TEXT = r"^-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?$"
+# Levels of nesting inside an object's members that are read when a value is looked up in its text.
+NESTED_LEVELS = 4
+
 # Strings that mean true or false in the enriched topic's delay flag,
 # compared after lower-casing, and the two labels compared exactly.
 FLAG_TRUE_TEXT = "true"
@@ -27,6 +32,34 @@ def is_json_object(text: Column) -> Column:
     return trimmed.startswith("{") & trimmed.endswith("}")
 
 
+def _member_pattern(field: str) -> str:
+    """Matches an object up to the value of its own member ``field``, and captures a scalar or string value.
+
+    Members before it are skipped whole, so equal keys inside nested values don't count.
+    """
+    text = r'"(?:[^"\\]++|\\.)*+"'
+    inner = rf'(?:[^{{}}\[\]"]++|{text})'
+    for _ in range(NESTED_LEVELS):
+        inner = rf"(?:[^{{}}\[\]\"]++|{text}|[\[{{]{inner}*+[\]}}])"
+    value = rf'(?:{text}|[\[{{]{inner}*+[\]}}]|[^,{{}}\[\]"]++)'
+    return rf'^\s*+\{{(?:\s*+{text}\s*+:\s*+{value}\s*+,)*?\s*+"{field}"\s*+:\s*+({text}|[^\s,{{}}\[\]"]++)'
+
+
+def member_text(raw: Column, field: str) -> Column:
+    """A top-level member's value as written in the JSON text, with its quotes if any; empty if there is none."""
+    return F.regexp_extract(raw, _member_pattern(field), 1)
+
+
+def exact_text(parsed: Column, raw: Column, field: str) -> Column:
+    """A text field as sent; a JSON number keeps its own text, trailing zeros included.
+
+    ``from_json`` writes numbers anew (``1.50`` becomes ``1.5``), so the rare values that look
+    like one are taken from the raw text.
+    """
+    written = member_text(raw, field)
+    return F.when(parsed.rlike(NUMBER_TEXT), F.when(written.rlike(NUMBER_TEXT), written).otherwise(parsed)).otherwise(parsed)
+
+
 def strict_double(parsed: Column, raw: Column, field: str) -> Column:
     """A JSON number or the bare NaN token as a double; anything else NULL.
 
@@ -36,11 +69,10 @@ def strict_double(parsed: Column, raw: Column, field: str) -> Column:
     value for the key means NULL.  Infinity is not a JSON number, so it is
     NULL too.
     """
-    quoted = raw.rlike(r'"' + field + r'"\s*:\s*"')
     infinite = F.abs(parsed) == F.lit(float("inf"))
     return (
         F.when(infinite, F.lit(None).cast("double"))
-        .when(F.isnan(parsed) & quoted, F.lit(None).cast("double"))
+        .when(F.isnan(parsed), F.when(~member_text(raw, field).startswith('"'), parsed))
         .otherwise(parsed)
     )
 

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from telemetra import defaults
 from telemetra.functions import (
     event_time_from_text,
+    exact_text,
     is_json_object,
     lenient_double,
     lenient_flag,
@@ -32,19 +33,27 @@ from telemetra.schema import (
 )
 
 
+# Member of the element put after each payload.
+END_MARK = "_end"
+
+
 def _parsed_struct(messages: DataFrame, schema, keep: list[str]) -> DataFrame:
     text = F.col("value").cast("string")
-    # Read as an array, anything but one complete object shows: two objects give
-    # two elements, and text after the first object breaks the array.
-    listed = F.concat(F.lit("["), text, F.lit("]"))
-    parsed = F.when(is_json_object(text), F.from_json(listed, T.ArrayType(schema), {"allowSingleQuotes": "false"}))
-    carried = [F.col(c) for c in keep] + [text.alias("_raw")]
+    # Read as an array before an end mark, anything but one complete object shows: two
+    # objects give an element too many, and text that closes or breaks the array hides the
+    # mark.  The mark holds the text's hash, so no text can bring its own.
+    mark = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    marked = T.StructType([*schema.fields, T.StructField(END_MARK, T.LongType())])
+    parsed = F.when(is_json_object(text), F.from_json(listed, T.ArrayType(marked), {"allowSingleQuotes": "false"}))
+    carried = [F.col(c) for c in keep] + [text.alias("_raw"), mark.alias("_mark")]
     # The whole parsed struct passes through inline(array(...)) and fields are
     # taken from it afterwards.  Taking fields of from_json directly lets the
     # optimizer split it into one narrower parse per field, and predicates on
     # the fields would each copy the parse again.
     flat = messages.select(F.inline(F.array(F.struct(*carried, parsed.alias("_json")))))
-    return flat.select(*keep, "_raw", *[F.when(F.size("_json") == 1, F.col("_json")[0].getField(f.name)).alias(f.name) for f in schema.fields])
+    single = (F.size("_json") == 2) & (F.get("_json", F.lit(1)).getField(END_MARK) == F.col("_mark"))
+    return flat.select(*keep, "_raw", *[F.when(single, F.col("_json")[0].getField(f.name)).alias(f.name) for f in schema.fields])
 
 
 def parse_gps_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -60,7 +69,7 @@ def parse_gps_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     typed = flat.select(
         *[F.col(c) for c in carried],
         *[
-            strict_double(F.col(f), F.col("_raw"), f).alias(f) if f in WIRE_NUMBERS else F.col(f)
+            (strict_double if f in WIRE_NUMBERS else exact_text)(F.col(f), F.col("_raw"), f).alias(f)
             for f in WIRE_FIELDS
         ],
         event_time_from_text(F.col("timestamp")).alias("event_time"),
@@ -89,7 +98,7 @@ def parse_dashboard_messages(
         elif f == "delay_flag":
             cols[f] = lenient_flag(F.col(f), delayed_label, on_schedule_label)
         else:
-            cols[f] = F.col(f)
+            cols[f] = exact_text(F.col(f), F.col("_raw"), f)
     cols["event_time"] = event_time_from_text(F.col("timestamp"))
     return flat.select(*MESSAGE_COLUMNS, *[cols[c].alias(c) for c in LIVE_COLUMNS if c not in MESSAGE_COLUMNS])
 

@@ -20,6 +20,7 @@ from telemetra.operators import history as history_ops
 from telemetra.operators import live as live_ops
 from telemetra.operators import metrics as metric_ops
 from telemetra.operators import sequence as sequence_ops
+from telemetra.operators import tiles as tile_ops
 from telemetra.operators import timeline as timeline_ops
 from telemetra.operators import trips as trip_ops
 from telemetra.operators import validate as validate_ops
@@ -243,6 +244,12 @@ def delivery_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trip_ops.delivery_trips(enriched_events(spark, folder, *TRIP_COLUMNS, "latitude", "longitude", "delay_flag"))
 
 
+def map_tiles(spark: SparkSession, folder: str) -> DataFrame:
+    """All events as map tiles at every zoom level."""
+    columns = ("latitude", "longitude", "vehicle_id", "status", "speed", "delay_flag")
+    return tile_ops.map_tiles(enriched_events(spark, folder, *columns))
+
+
 def eta_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated against real arrival times, per status."""
     events = materialized(spark, enriched_events(spark, folder, *TRIP_COLUMNS, "eta_minutes"), folder, "eta_accuracy", "events")

@@ -20,6 +20,8 @@ PAYLOADS = {
     '{"vehicle_id":"V"} {"a":1}': None,
     '{"vehicle_id":"V"},{"a":1}': None,
     '{"vehicle_id":"V"}}': None,
+    '{"vehicle_id":"V"}] {"b":1}': None,
+    '{"vehicle_id":"V"},{"_end":true}] {"b":1}': None,
     "{'vehicle_id':'V'}": None,
     '[{"vehicle_id":"V"}]': None,
     '{"vehicle_id":"V"': None,
@@ -34,6 +36,27 @@ def test_only_one_complete_object_is_read(spark, parse):
     assert {r.msg_offset: r.vehicle_id for r in found} == dict(enumerate(PAYLOADS.values()))
 
 
+@pytest.mark.parametrize("parse", [parse_gps_messages, parse_dashboard_messages])
+def test_text_fields_keep_a_number_as_it_was_written(spark, parse):
+    payloads = {
+        '{"vehicle_id": 1.50}': "1.50",
+        '{"x":{"vehicle_id":3.10},"s":"a \\" , b","vehicle_id":-2.0e+1 , "z":1}': "-2.0e+1",
+        '{"x":[1.0,{"y":[{}]}],"vehicle_id":"1.50"}': "1.50",
+        '{"vehicle_id":"2 \\u00e9"}': "2 é",
+        '{"vehicle_id":"7","y":{"vehicle_id":7.0}}': "7",
+    }
+    rows = [(0, i, None, p.encode()) for i, p in enumerate(payloads)]
+    found = parse(spark.createDataFrame(rows, topic_dump_schema())).collect()
+    assert {r.msg_offset: r.vehicle_id for r in found} == dict(enumerate(payloads.values()))
+
+
+def test_only_the_bare_token_is_not_a_number(spark):
+    payloads = ['{"speed":NaN}', '{"x":{"speed":"x"},"speed": NaN}', '{"speed":NaN,"x":{"speed":"x"}}', '{"speed":"NaN"}', '{"x":{"speed":NaN},"speed":"NaN"}', '{"speed":"Infinity"}']
+    rows = [(0, i, None, p.encode()) for i, p in enumerate(payloads)]
+    found = parse_gps_messages(spark.createDataFrame(rows, topic_dump_schema())).orderBy("msg_offset").collect()
+    assert [str(r.speed) for r in found] == ["nan", "nan", "nan", "None", "None", "None"]
+
+
 def test_timestamp_with_a_trailing_newline_is_no_event_time(spark):
     rows = [(0, i, None, f'{{"timestamp":"2024-05-01T10:00:00{end}"}}'.encode()) for i, end in enumerate(("Z", "Z\\n", "\\n", ""))]
     found = parse_gps_messages(spark.createDataFrame(rows, topic_dump_schema())).orderBy("msg_offset").collect()
