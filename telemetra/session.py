@@ -28,8 +28,9 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for job outputs and streaming checkpoints.
 
-    This is the cluster's ``spark.checkpoint.dir``.  Only when the session
-    names none (a local run) is a fresh local folder created and set.
+    This is the cluster's ``spark.checkpoint.dir``.  A local run that names none
+    gets a fresh local folder; on a cluster, whose machines could not all see
+    such a folder, the setting is required.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
@@ -37,6 +38,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             root = current
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="telemetra-"))
         root = spark.sparkContext.getCheckpointDir()
     return root.rstrip("/")

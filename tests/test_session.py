@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from telemetra.session import job_dir, work_root
 
 
@@ -16,7 +18,8 @@ class _Conf:
 class _Context:
     applicationId = "app-1"
 
-    def __init__(self):
+    def __init__(self, master):
+        self.master = master
         self.dir = None
 
     def getCheckpointDir(self):
@@ -29,9 +32,9 @@ class _Context:
 class _Session:
     """A stand-in session, made up for the test, exposing only what the helpers read."""
 
-    def __init__(self, values):
+    def __init__(self, values, master="local[2]"):
         self.conf = _Conf(values)
-        self.sparkContext = _Context()
+        self.sparkContext = _Context(master)
 
 
 def test_shared_folder_comes_from_the_session():
@@ -45,6 +48,12 @@ def test_local_folder_only_when_the_session_names_none():
     assert work_root(session) == root
 
 
+def test_a_cluster_must_name_its_shared_folder():
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_root(_Session({}, master="yarn"))
+    assert work_root(_Session({"spark.checkpoint.dir": "/shared"}, master="yarn")) == "/shared"
+
+
 def test_job_folders_differ_by_input_and_run():
     a = _Session({"spark.checkpoint.dir": "/shared"})
     assert job_dir(a, "job", "/data/x") == job_dir(a, "job", "/data/x")
