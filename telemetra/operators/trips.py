@@ -117,3 +117,36 @@ def eta_accuracy(estimates: DataFrame) -> DataFrame:
     medians = exact_lower_medians(estimates.withColumn("error", F.abs("error")), "status", "error")
     medians = medians.select(F.col("status").alias("_status"), F.col("median").alias("median_abs_error"))
     return figures.join(medians, F.col("status").eqNullSafe(F.col("_status")), "left").drop("_status")
+
+
+def delay_episodes(events: DataFrame, slice_seconds: int = PATH_SLICE_SECONDS) -> DataFrame:
+    """One row per delay: an unbroken run of delayed events of a delivery before its arrival.
+
+    A delay lasts until the delivery's next event, else its arrival, else the run's last event.
+    Runs are summed per time slice first.  Their pieces, few per slice, are then joined
+    across slices, so no task holds a whole delivery's events.
+    """
+    ties = ["msg_partition", "msg_offset"]
+    under_way = with_trip_times(events).filter(F.col("delivered_at").isNull() | (F.col("event_time") < F.col("delivered_at")))
+    near = with_neighbours(
+        under_way.withColumn("state", F.struct("delay_flag", "event_time")), ["delivery_id"], "event_time", ties, "state", "before", "after", slice_seconds
+    )
+    in_slice = Window.partitionBy("delivery_id", "slice").orderBy("event_time", *ties)
+    begins = (~F.coalesce("before.delay_flag", F.lit(False))).cast("int")
+    delayed = near.filter("delay_flag").withColumn("slice", F.floor(F.unix_micros("event_time") / (slice_seconds * 1_000_000)))
+    # Within a slice, piece 0 goes on from an earlier one, and each start opens the next piece.
+    pieces = delayed.withColumn("piece", F.sum(begins).over(in_slice)).groupBy("delivery_id", "slice", "piece").agg(
+        F.min(F.struct("event_time", *ties, "vehicle_id")).alias("first"),
+        F.max(F.struct("event_time", *ties, F.coalesce("after.event_time", "delivered_at", "event_time").alias("ended_at"))).alias("last"),
+        F.count(F.lit(1)).alias("n"), F.sum("latitude").alias("latitudes"), F.sum("longitude").alias("longitudes"),
+    )
+    across = Window.partitionBy("delivery_id").orderBy("slice", "piece")
+    runs = pieces.withColumn("run", F.sum((F.col("piece") > 0).cast("int")).over(across)).groupBy("delivery_id", "run").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("events"),
+        (F.sum("latitudes") / F.sum("n")).alias("latitude"), (F.sum("longitudes") / F.sum("n")).alias("longitude"),
+    )
+    started, ended = F.col("first.event_time"), F.col("last.ended_at")
+    return runs.select(
+        "first.msg_partition", "first.msg_offset", "delivery_id", "first.vehicle_id", started.alias("started_at"), ended.alias("ended_at"),
+        minutes_between(started, ended).alias("duration_minutes"), "events", "latitude", "longitude",
+    )

@@ -244,6 +244,12 @@ def delivery_trips(spark: SparkSession, folder: str) -> DataFrame:
     return trip_ops.delivery_trips(enriched_events(spark, folder, *TRIP_COLUMNS, "latitude", "longitude", "delay_flag"))
 
 
+def delay_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """When, where and for how long each delivery was held up on its way."""
+    columns = (*TRIP_COLUMNS, "vehicle_id", "latitude", "longitude", "delay_flag")
+    return trip_ops.delay_episodes(enriched_events(spark, folder, *columns))
+
+
 def map_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """All events as map tiles at every zoom level."""
     columns = ("latitude", "longitude", "vehicle_id", "status", "speed", "delay_flag")

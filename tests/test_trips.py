@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 import math
 import os
 import random
@@ -85,6 +86,44 @@ def test_one_delivery_with_a_tenth_of_all_events(spark):
     assert found == expected_trips(deliveries)
 
 
+def expected_episodes(deliveries) -> dict:
+    expected = {}
+    for name, events in deliveries.items():
+        arrived = arrival_of(events)
+        under_way = [r for r in events if arrived is None or r.event_time < arrived]
+        runs = [(delayed, list(run)) for delayed, run in itertools.groupby(under_way, key=lambda r: r.delay_flag)]
+        for place, (delayed, run) in enumerate(runs):
+            if delayed:
+                end = runs[place + 1][1][0].event_time if place + 1 < len(runs) else arrived or run[-1].event_time
+                mean = lambda column: pytest.approx(math.fsum(r[column] for r in run) / len(run))
+                expected[run[0].msg_partition, run[0].msg_offset] = (
+                    name, run[0].vehicle_id, run[0].event_time, end, pytest.approx((end - run[0].event_time).total_seconds() / 60),
+                    len(run), mean("latitude"), mean("longitude"),
+                )
+    return expected
+
+
+def test_delay_episodes(spark, folder, enriched):
+    found = {tuple(r[:2]): tuple(r[2:]) for r in jobs.delay_episodes(spark, folder).collect()}
+    assert found == expected_episodes(enriched)
+
+
+def test_delays_across_many_slices(spark, folder):
+    # One delivery without an arrival takes over most events, and slices of a minute cut its delays.
+    F = trips.F
+    events = jobs.enriched_events(spark, folder).withColumns({
+        "delivery_id": F.when(F.col("msg_offset") % 4 > 0, "long").otherwise(F.col("delivery_id")),
+        "status": F.lit("in_transit"), "delay_flag": F.col("speed") < 60,
+    })
+    deliveries = defaultdict(list)
+    for r in trips.trip_events(events).collect():
+        deliveries[r.delivery_id].append(r)
+    for rows in deliveries.values():
+        rows.sort(key=lambda r: (r.event_time, r.msg_partition, r.msg_offset))
+    found = {tuple(r[:2]): tuple(r[2:]) for r in trips.delay_episodes(events, slice_seconds=60).collect()}
+    assert found == expected_episodes(deliveries)
+
+
 def test_eta_accuracy(spark, folder, enriched):
     estimates = defaultdict(list)
     for events in enriched.values():
