@@ -19,6 +19,7 @@ from telemetra.operators import dedupe as dedupe_ops
 from telemetra.operators import history as history_ops
 from telemetra.operators import live as live_ops
 from telemetra.operators import metrics as metric_ops
+from telemetra.operators import load as load_ops
 from telemetra.operators import sequence as sequence_ops
 from telemetra.operators import tiles as tile_ops
 from telemetra.operators import timeline as timeline_ops
@@ -250,6 +251,11 @@ def delay_episodes(spark: SparkSession, folder: str) -> DataFrame:
     return trip_ops.delay_episodes(enriched_events(spark, folder, *columns))
 
 
+def fleet_load(spark: SparkSession, folder: str) -> DataFrame:
+    """How many deliveries and vehicles are on the road at every moment."""
+    return load_ops.fleet_load(enriched_events(spark, folder, "vehicle_id", "delivery_id", "event_time"))
+
+
 def map_tiles(spark: SparkSession, folder: str) -> DataFrame:
     """All events as map tiles at every zoom level."""
     columns = ("latitude", "longitude", "vehicle_id", "status", "speed", "delay_flag")
