@@ -122,6 +122,14 @@ def windows(found: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return mixed(sums[positions]), bounds
 
 
+def stretches(found: Words, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the words from each of ``starts`` up to each of ``ends``."""
+    sums = np.zeros(len(found.hashes) + 1, dtype=np.uint64)
+    np.cumsum(found.hashes * _powers_of(_BASE, len(found.hashes)), out=sums[1:])
+    ends = np.minimum(ends, len(found.hashes))
+    return mixed((sums[ends] - sums[starts]) * _powers_of(_INVERSE, len(found.hashes) + 1)[starts] + (ends - starts).astype(np.uint64))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """Sorted distinct values."""
     values = np.sort(values)

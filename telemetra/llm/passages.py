@@ -5,12 +5,14 @@ as one piece with edited parts as long as its five-word shingles stay similar.
 passages of 20 words or more with a Jaccard similarity of 0.8 always share 20 words
 in a row, since each edit costs them several shingles.
 
-1. Anchors, eight-word windows that their own words choose, show which parts of a
-   text may be shared.  Every 20 words hold one, the same in each copy.
-2. All 20-word windows around shared anchors are compared by hash, which gives the
-   runs of copied words with their exact borders.
-3. Beyond a border, the shingles near it are compared with those near the same 20
-   words in all other texts.  This finds the short rest of a passage after an edit.
+1. Every stretch of 20 words has a MinHash value, the least hash of its eight-word
+   shingles.  Neighbouring stretches mostly share theirs, so few values are kept, and
+   any 20 words that two texts share give both the same one.
+2. Consecutive values cut a text into overlapping paragraphs.  Those that meet in a
+   value are compared as a whole, which gives the runs of copied paragraphs.
+3. Beyond the ends of a run, the shingles near it are compared with those near the
+   same value in all other texts.  This finds the exact borders of the passage, and
+   its rest after an edit; the Jaccard similarity of the whole then decides.
 
 Each step aggregates hashes, so a passage may have any number of copies and no pairs
 are formed.
@@ -25,16 +27,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from telemetra.llm.hashing import mixed, windows, words
+from telemetra.llm.hashing import mixed, stretches, windows, words
 from telemetra.llm.storage import stored
 
 SHINGLE_WORDS = 5
 SIMILAR = 0.8
 #: Removed runs have at least this many words; smaller gaps inside are closed.
 LEAST_RUN, MOST_GAP = 20, 8
-ANCHOR_WORDS = 8
-#: Neighbouring anchor windows of which the least is chosen.
-CHOICE = LEAST_RUN - ANCHOR_WORDS + 1
+VALUE_WORDS = 8
+#: Shingles of a stretch, of which the least is its MinHash value.
+CHOICE = LEAST_RUN - VALUE_WORDS + 1
 
 
 def owners(bounds: np.ndarray, spots: np.ndarray) -> np.ndarray:
@@ -42,57 +44,48 @@ def owners(bounds: np.ndarray, spots: np.ndarray) -> np.ndarray:
     return np.searchsorted(bounds, spots, "right") - 1
 
 
-def find_anchors(documents: DataFrame) -> DataFrame:
-    """``key``, ``doc_id`` and ``first`` word of every anchor."""
+def repeated(keys: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    """Whether each key stands earlier in its text."""
+    order = np.lexsort((np.arange(len(keys)), keys, texts))
+    again = np.zeros(len(keys), dtype=bool)
+    again[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (texts[order[1:]] == texts[order[:-1]])
+    return again
+
+
+def find_paragraphs(documents: DataFrame) -> DataFrame:
+    """``key``, ``doc_id`` and ``first`` word of every MinHash value.
+
+    ``paragraph`` is the hash of all words from there to the end of the next value's
+    shingle, which begins ``step`` words later; both are 0 for a text's last value.
+    ``again`` and ``paragraph_again`` tell whether the same stands earlier in the text.
+    """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
             for found in words(batch.column(1)):
-                hashes, bounds = windows(found, ANCHOR_WORDS)
+                hashes, bounds = windows(found, VALUE_WORDS)
                 if len(hashes) < CHOICE:
                     continue
                 starts = np.arange(len(hashes) - CHOICE + 1)
                 least = np.lib.stride_tricks.sliding_window_view(hashes, CHOICE).argmin(axis=1) + starts
                 spots = np.unique(least[starts + CHOICE <= bounds[owners(bounds, starts) + 1]])
+                if not len(spots):
+                    continue
                 text = owners(bounds, spots)
+                first = spots - bounds[text]
+                step = np.append(np.where(np.diff(text) == 0, np.diff(first), 0), 0)
+                begin = found.bounds[text] + first
+                paragraph = np.where(step > 0, stretches(found, begin, begin + step + VALUE_WORDS), np.uint64(0))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[spots].view(np.int64)), pa.array(ids[found.first_text + text]), pa.array((spots - bounds[text]).astype(np.int32))],
-                    names=["key", "doc_id", "first"],
-                )
-
-    return documents.mapInArrow(choose, "key long, doc_id long, first int")
-
-
-def shared_windows(marked: DataFrame) -> DataFrame:
-    """All windows of ``LEAST_RUN`` words that hold one of a text's ``marks``.
-
-    ``again`` tells whether the same words stand earlier in the same text.
-    """
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(0).to_numpy(zero_copy_only=False)
-            marks = batch.column(2).flatten().to_numpy(zero_copy_only=False).astype(np.int64)
-            rows = np.repeat(np.arange(len(ids)), batch.column(2).value_lengths().to_numpy(zero_copy_only=False))
-            for found in words(batch.column(1)):
-                hashes, bounds = windows(found, LEAST_RUN)
-                here = slice(*np.searchsorted(rows, [found.first_text, found.first_text + len(bounds) - 1]))
-                text = rows[here] - found.first_text
-                change = np.zeros(len(hashes) + 1, dtype=np.int64)
-                np.add.at(change, np.maximum(bounds[text] + marks[here] - CHOICE + 1, bounds[text]), 1)
-                np.add.at(change, np.minimum(bounds[text] + marks[here] + 1, bounds[text + 1]), -1)
-                spots = np.flatnonzero(np.cumsum(change)[:-1] > 0)
-                text, keys = owners(bounds, spots), hashes[spots]
-                order = np.lexsort((spots, keys, text))
-                again = np.zeros(len(spots), dtype=bool)
-                again[order[1:]] = (keys[order[1:]] == keys[order[:-1]]) & (text[order[1:]] == text[order[:-1]])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys.view(np.int64)), pa.array(ids[found.first_text + text]), pa.array((spots - bounds[text]).astype(np.int32)), pa.array(again)],
-                    names=["key", "doc_id", "first", "again"],
+                    [
+                        pa.array(hashes[spots].view(np.int64)), pa.array(ids[found.first_text + text]), pa.array(first.astype(np.int32)), pa.array(repeated(hashes[spots], text)),
+                        pa.array(paragraph.view(np.int64)), pa.array(step.astype(np.int32)), pa.array(repeated(paragraph, text)),
+                    ],
+                    names=["key", "doc_id", "first", "again", "paragraph", "step", "paragraph_again"],
                 )
 
-    return marked.select("doc_id", "text", "marks").mapInArrow(cut, "key long, doc_id long, first int, again boolean")
+    return documents.mapInArrow(choose, "key long, doc_id long, first int, again boolean, paragraph long, step int, paragraph_again boolean")
 
 
 def shingles_beside(marked: DataFrame) -> DataFrame:
@@ -120,8 +113,10 @@ def shingles_beside(marked: DataFrame) -> DataFrame:
                 far = np.empty(len(begin), dtype=np.int64)
                 far[order] = np.where(after[here][order] > 0, np.append(step, 1 << 40), np.append(1 << 40, step)[: len(begin)])
                 far = np.minimum(far, reach[here])
-                low = np.where(after[here] > 0, begin + LEAST_RUN, np.maximum(begin - far, 0))
-                high = np.where(after[here] > 0, np.minimum(begin + LEAST_RUN + far, np.diff(bounds)[text]), begin - SHINGLE_WORDS + 1)
+                # The first shingles lie partly in the window, so that even one more word counts.
+                end = begin + VALUE_WORDS - SHINGLE_WORDS + 1
+                low = np.where(after[here] > 0, end, np.maximum(begin - far, 0))
+                high = np.where(after[here] > 0, np.minimum(end + far, np.diff(bounds)[text]), begin)
                 counts = np.maximum(high - low, 0)
                 if not counts.sum():
                     continue
@@ -144,31 +139,44 @@ def shingles_beside(marked: DataFrame) -> DataFrame:
 
 
 def copied_runs(places: DataFrame, length: int) -> DataFrame:
-    """Runs of neighbouring ``places`` whose words stand in an earlier text.
-
-    ``first_key`` and ``last_key`` are those of the windows at both ends.
-    """
-    # Plain numbers keep this aggregation, which sees every window, small.
+    """Runs of neighbouring ``places`` whose words stand in an earlier text."""
+    # Plain numbers keep this aggregation, which sees every shingle, small.
     firsts = places.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("n")).where("n > 1").drop("n")
     copies = places.join(firsts, "key").where("again or doc_id > kept_in")
     island = F.col("first") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("first"))
     return copies.withColumn("island", island).groupBy("doc_id", "island").agg(
+        F.min("first").alias("first"), (F.max("first") + length).alias("last"), F.collect_set("kept_in").alias("kept_in")
+    ).drop("island")
+
+
+def copied_paragraphs(places: DataFrame) -> DataFrame:
+    """Runs of overlapping paragraphs whose words all stand in an earlier text.
+
+    ``first_key`` and ``last_key`` are the MinHash values at both ends.
+    """
+    whole = places.where("step > 0").groupBy("paragraph").agg(F.min("doc_id").alias("whole_in"), F.count("*").alias("n")).where("n > 1").drop("n")
+    copies = places.where("again or doc_id > kept_in").join(whole, "paragraph", "left")
+    on = F.coalesce(F.expr("step > 0 and (paragraph_again or doc_id > whole_in)"), F.lit(False))
+    ordered = Window.partitionBy("doc_id").orderBy("first")
+    copies = copies.withColumn("on", on).withColumn("begins", F.when(F.lag("on").over(ordered), 0).otherwise(1))
+    return copies.withColumn("run", F.sum("begins").over(ordered)).groupBy("doc_id", "run").agg(
         F.min("first").alias("first"),
-        (F.max("first") + length).alias("last"),
-        F.collect_set("kept_in").alias("kept_in"),
+        (F.max("first") + VALUE_WORDS).alias("last"),
+        F.collect_set(F.when(F.col("on"), F.col("whole_in")).otherwise(F.col("kept_in"))).alias("kept_in"),
         F.min_by("key", "first").alias("first_key"),
         F.max_by("key", "first").alias("last_key"),
-    ).drop("island")
+    ).drop("run")
 
 
 def borders(runs: DataFrame) -> DataFrame:
-    """Windows beside which a passage may go on: ``key``, ``after`` and ``reach``.
+    """MinHash values beside which a passage may go on: ``key``, ``after`` and ``reach``.
 
-    Pieces of under ``LEAST_RUN`` words, each after an edit, can add up to at most
-    0.8 times the run before the whole is no longer similar.
+    A copy goes on for less than ``CHOICE`` words beyond its last value.  Pieces of
+    under ``LEAST_RUN`` words, each after an edit, can add up to at most 0.8 times
+    the copy before the whole is no longer similar.
     """
     ordered = Window.partitionBy("doc_id").orderBy("first")
-    reach = F.ceil((F.col("last") - F.col("first")) * 0.8).cast("int") + MOST_GAP
+    reach = F.ceil((F.col("last") - F.col("first") + 2 * CHOICE) * 0.8).cast("int") + MOST_GAP + CHOICE
     before = F.col("first") - F.coalesce(F.lag("last").over(ordered), F.lit(0))
     after = F.coalesce(F.lead("first").over(ordered) - F.col("last"), reach)
     runs = runs.select("first_key", "last_key", reach.alias("reach"), before.alias("before"), after.alias("after"))
@@ -176,7 +184,7 @@ def borders(runs: DataFrame) -> DataFrame:
         F.struct(F.col("first_key").alias("key"), F.lit(0).alias("after"), F.col("before").alias("free"), "reach"),
         F.struct(F.col("last_key").alias("key"), F.lit(1).alias("after"), F.col("after").alias("free"), "reach"),
     )
-    asked = runs.select(F.explode(sides).alias("side")).select("side.*").where(F.col("free") >= SHINGLE_WORDS)
+    asked = runs.select(F.explode(sides).alias("side")).select("side.*").where("free > 0")
     return asked.groupBy("key", "after").agg(F.max(F.least("reach", F.col("free") + MOST_GAP)).alias("reach"))
 
 
@@ -223,14 +231,13 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     unique.
     """
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
-    marked = lambda places, mark: texts.join(places.groupBy("doc_id").agg(F.collect_list(mark).alias("marks")), "doc_id")
-    anchors = find_anchors(texts)
-    shared = anchors.groupBy("key").count().where("count > 1").select("key")
-    places = stored(shared_windows(marked(stored(anchors.join(shared, "key").select("doc_id", "first")), "first")))
-    runs = stored(copied_runs(places, LEAST_RUN))
-    asked = stored(places.join(borders(runs), "key").select("doc_id", F.struct("first", "key", "after", "reach").alias("mark")))
-    beside = copied_runs(stored(shingles_beside(marked(asked, "mark"))), SHINGLE_WORDS)
-    pieces = runs.unionByName(beside).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "kept_in")).alias("pieces"))
+    paragraphs = find_paragraphs(texts)
+    shared = paragraphs.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("n")).where("n > 1").drop("n")
+    places = stored(paragraphs.join(shared, "key"))
+    runs = stored(copied_paragraphs(places))
+    asked = places.join(borders(runs), "key").groupBy("doc_id").agg(F.collect_list(F.struct("first", "key", "after", "reach")).alias("marks"))
+    beside = copied_runs(stored(shingles_beside(texts.join(asked, "doc_id"))), SHINGLE_WORDS)
+    pieces = runs.select("doc_id", "first", "last", "kept_in").unionByName(beside).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "kept_in")).alias("pieces"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
