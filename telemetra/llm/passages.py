@@ -37,6 +37,9 @@ LEAST_RUN, MOST_GAP = 20, 8
 VALUE_WORDS = 8
 #: Shingles of a stretch, of which the least is its MinHash value.
 CHOICE = LEAST_RUN - VALUE_WORDS + 1
+#: Words beyond a run's last value that can belong to its passage: the rest of the
+#: copy, an edit, and a piece after it that is too short to have a value of its own.
+REACH = CHOICE - 1 + MOST_GAP + LEAST_RUN - 1
 
 
 def owners(bounds: np.ndarray, spots: np.ndarray) -> np.ndarray:
@@ -58,6 +61,7 @@ def find_paragraphs(documents: DataFrame) -> DataFrame:
     ``paragraph`` is the hash of all words from there to the end of the next value's
     shingle, which begins ``step`` words later; both are 0 for a text's last value.
     ``again`` and ``paragraph_again`` tell whether the same stands earlier in the text.
+    ``before`` and ``after`` are hashes of the words within reach on both sides.
     """
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,15 +81,18 @@ def find_paragraphs(documents: DataFrame) -> DataFrame:
                 step = np.append(np.where(np.diff(text) == 0, np.diff(first), 0), 0)
                 begin = found.bounds[text] + first
                 paragraph = np.where(step > 0, stretches(found, begin, begin + step + VALUE_WORDS), np.uint64(0))
+                before = stretches(found, np.maximum(begin - REACH, found.bounds[text]), begin + VALUE_WORDS)
+                after = stretches(found, begin, np.minimum(begin + VALUE_WORDS + REACH, found.bounds[text + 1]))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(hashes[spots].view(np.int64)), pa.array(ids[found.first_text + text]), pa.array(first.astype(np.int32)), pa.array(repeated(hashes[spots], text)),
                         pa.array(paragraph.view(np.int64)), pa.array(step.astype(np.int32)), pa.array(repeated(paragraph, text)),
+                        pa.array(before.view(np.int32)[::2]), pa.array(after.view(np.int32)[::2]),
                     ],
-                    names=["key", "doc_id", "first", "again", "paragraph", "step", "paragraph_again"],
+                    names=["key", "doc_id", "first", "again", "paragraph", "step", "paragraph_again", "before", "after"],
                 )
 
-    return documents.mapInArrow(choose, "key long, doc_id long, first int, again boolean, paragraph long, step int, paragraph_again boolean")
+    return documents.mapInArrow(choose, "key long, doc_id long, first int, again boolean, paragraph long, step int, paragraph_again boolean, before int, after int")
 
 
 def shingles_beside(marked: DataFrame) -> DataFrame:
@@ -168,24 +175,26 @@ def copied_paragraphs(places: DataFrame) -> DataFrame:
     ).drop("run")
 
 
-def borders(runs: DataFrame) -> DataFrame:
-    """MinHash values beside which a passage may go on: ``key``, ``after`` and ``reach``.
+def borders(runs: DataFrame, places: DataFrame) -> DataFrame:
+    """Where to look for the rest of a passage: ``marks`` of every ``doc_id``.
 
-    A copy goes on for less than ``CHOICE`` words beyond its last value.  Pieces of
-    under ``LEAST_RUN`` words, each after an edit, can add up to at most 0.8 times
-    the copy before the whole is no longer similar.
+    These are the ends of all ``runs``, and the ``places`` with the same value to
+    compare them with: of places with the same words within reach, only the first.
     """
     ordered = Window.partitionBy("doc_id").orderBy("first")
-    reach = F.ceil((F.col("last") - F.col("first") + 2 * CHOICE) * 0.8).cast("int") + MOST_GAP + CHOICE
     before = F.col("first") - F.coalesce(F.lag("last").over(ordered), F.lit(0))
-    after = F.coalesce(F.lead("first").over(ordered) - F.col("last"), reach)
-    runs = runs.select("first_key", "last_key", reach.alias("reach"), before.alias("before"), after.alias("after"))
-    sides = F.array(
-        F.struct(F.col("first_key").alias("key"), F.lit(0).alias("after"), F.col("before").alias("free"), "reach"),
-        F.struct(F.col("last_key").alias("key"), F.lit(1).alias("after"), F.col("after").alias("free"), "reach"),
+    after = F.coalesce(F.lead("first").over(ordered) - F.col("last"), F.lit(REACH))
+    side = lambda first, key, after, free: F.struct(first.alias("first"), F.col(key).alias("key"), F.lit(after).alias("after"), F.col(free).alias("free"))
+    ends = runs.select("doc_id", "first", "last", "first_key", "last_key", before.alias("before"), after.alias("behind")).select(
+        "doc_id", F.inline(F.array(side(F.col("first"), "first_key", 0, "before"), side(F.col("last") - VALUE_WORDS, "last_key", 1, "behind")))
     )
-    asked = runs.select(F.explode(sides).alias("side")).select("side.*").where("free > 0")
-    return asked.groupBy("key", "after").agg(F.max(F.least("reach", F.col("free") + MOST_GAP)).alias("reach"))
+    ends = stored(ends.where("free > 0").select("doc_id", "first", "key", "after", F.least(F.col("free") + MOST_GAP, F.lit(REACH)).alias("reach")))
+    asked = ends.groupBy("key", "after").agg(F.max("reach").alias("reach"))
+    near = places.select("key", "doc_id", "first", F.col("before").alias("words_before"), F.col("after").alias("words_after")).join(asked, "key")
+    near = near.groupBy("key", "after", "reach", F.when(F.col("after") > 0, F.col("words_after")).otherwise(F.col("words_before")).alias("words"))
+    others = near.agg(F.min(F.struct("doc_id", "first")).alias("place")).select("place.*", "key", "after", "reach")
+    marks = ends.unionByName(others).groupBy("doc_id", "first", "key", "after").agg(F.max("reach").alias("reach"))
+    return marks.groupBy("doc_id").agg(F.collect_list(F.struct("first", "key", "after", "reach")).alias("marks"))
 
 
 def similar_runs(pieces: list[dict]) -> list[tuple[int, int, list[int]]]:
@@ -235,8 +244,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     shared = paragraphs.groupBy("key").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("n")).where("n > 1").drop("n")
     places = stored(paragraphs.join(shared, "key"))
     runs = stored(copied_paragraphs(places))
-    asked = places.join(borders(runs), "key").groupBy("doc_id").agg(F.collect_list(F.struct("first", "key", "after", "reach")).alias("marks"))
-    beside = copied_runs(stored(shingles_beside(texts.join(asked, "doc_id"))), SHINGLE_WORDS)
+    beside = copied_runs(stored(shingles_beside(texts.join(borders(runs, places), "doc_id"))), SHINGLE_WORDS)
     pieces = runs.select("doc_id", "first", "last", "kept_in").unionByName(beside).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last", "kept_in")).alias("pieces"))
 
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
