@@ -20,6 +20,7 @@ from telemetra.operators import history as history_ops
 from telemetra.operators import live as live_ops
 from telemetra.operators import metrics as metric_ops
 from telemetra.operators import load as load_ops
+from telemetra.operators import recover as recover_ops
 from telemetra.operators import sequence as sequence_ops
 from telemetra.operators import tiles as tile_ops
 from telemetra.operators import timeline as timeline_ops
@@ -154,6 +155,14 @@ def enrich_gps_events(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select(*ENRICHED_COLUMNS)
 
 
+def recover_dropped_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Win back events that cleaning dropped and write them beside the enriched table, in its form."""
+    out = f"{job_dir(spark, 'recover_dropped_events', folder)}/recovered"
+    known = enriched_events(spark, folder, "delivery_id", "event_time", "latitude", "longitude")
+    recover_ops.recover_events(raw_messages(spark, folder), known).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out).select(*ENRICHED_COLUMNS, "interpolated")
+
+
 def enrich_gps_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Enrich the raw topic read as a stream into a Parquet folder; return its content."""
     prepare_session(spark)
