@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import pytest
 
+from telemetra.operators.enrich import enrich_events
+from telemetra.operators.parse import parse_gps_messages
 from telemetra.plans import jobs
-from tests.golden import golden_messages
+from telemetra.streaming.sinks import published_messages
+from tests.golden import golden_messages, messages
 
 
 @pytest.fixture()
@@ -15,8 +18,21 @@ def raw_topic(spark, scratch):
     return scratch
 
 
+@pytest.fixture()
+def enriched_topic(spark, scratch):
+    """A folder of tables with the published golden events in four files."""
+    published = published_messages(enrich_events(parse_gps_messages(golden_messages(spark)))).orderBy("msg_offset")
+    dump = messages(spark, [row["value"] for row in published.collect()], first_offset=1)
+    dump.repartition(4, "msg_offset").write.parquet(f"{scratch}/dashboard_messages.parquet")
+    return scratch
+
+
 def test_streams_read_every_file_of_the_raw_topic(spark, raw_topic):
     batch = jobs.enrich_gps_events(spark, raw_topic)
     streamed = jobs.enrich_gps_stream(spark, raw_topic)
     assert sorted(map(str, streamed.collect())) == sorted(map(str, batch.collect()))
     assert jobs.publish_enriched_events(spark, raw_topic).count() == batch.count() == 8
+
+
+def test_live_snapshot_reads_every_file(spark, enriched_topic):
+    assert sorted(row["msg_offset"] for row in jobs.live_snapshot(spark, enriched_topic).collect()) == list(range(1, 9))
