@@ -36,3 +36,7 @@ def test_streams_read_every_file_of_the_raw_topic(spark, raw_topic):
 
 def test_live_snapshot_reads_every_file(spark, enriched_topic):
     assert sorted(row["msg_offset"] for row in jobs.live_snapshot(spark, enriched_topic).collect()) == list(range(1, 9))
+
+
+def test_live_headline_numbers_count_every_file(spark, enriched_topic):
+    assert tuple(jobs.live_snapshot_kpis(spark, enriched_topic).first()) == (8, 50.0, 3)
