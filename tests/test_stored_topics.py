@@ -40,3 +40,9 @@ def test_live_snapshot_reads_every_file(spark, enriched_topic):
 
 def test_live_headline_numbers_count_every_file(spark, enriched_topic):
     assert tuple(jobs.live_snapshot_kpis(spark, enriched_topic).first()) == (8, 50.0, 3)
+
+
+def test_live_metrics_count_every_file(spark, enriched_topic):
+    counts = jobs.live_snapshot_metrics(spark, enriched_topic).groupBy("metric").count().collect()
+    found = {row["metric"]: row["count"] for row in counts}
+    assert len(found) == 12 and found["map_points"] == found["latest_events"] == 8
