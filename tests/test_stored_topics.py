@@ -46,3 +46,8 @@ def test_live_metrics_count_every_file(spark, enriched_topic):
     counts = jobs.live_snapshot_metrics(spark, enriched_topic).groupBy("metric").count().collect()
     found = {row["metric"]: row["count"] for row in counts}
     assert len(found) == 12 and found["map_points"] == found["latest_events"] == 8
+
+
+def test_minute_trend_counts_every_file(spark, raw_topic):
+    trend = jobs.minute_trend_stream(spark, raw_topic).collect()
+    assert len(trend) == 7 and sum(row["event_count"] for row in trend) == 8
