@@ -58,6 +58,17 @@ def mark_late_events(
     )
 
 
+def drop_late_events(events: DataFrame, duration: str = defaults.WINDOW_DURATION) -> DataFrame:
+    """Events whose window was still open at the ``watermark`` that each one brings."""
+    closed = F.col("_window.end") <= F.col("watermark")
+    return events.withColumn("_window", F.window("event_time", duration)).filter(~F.coalesce(closed, F.lit(False))).drop("_window")
+
+
+def batch_groups(marks: DataFrame, groups: int) -> DataFrame:
+    """Deal the batches of ``batch_watermarks``, in their order, into a number of ``group``s."""
+    return marks.withColumn("group", F.ntile(groups).over(Window.orderBy("batch_id")).cast("long"))
+
+
 def late_arrivals(
     batched_events: DataFrame,
     duration: str = defaults.WINDOW_DURATION,

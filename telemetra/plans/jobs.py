@@ -59,6 +59,9 @@ TRIP_COLUMNS = ("delivery_id", "event_time", "status")
 # Closed event-time windows as the stream writes them, and the partitions of its state.
 CLOSED_WINDOWS = "window struct<start:timestamp,end:timestamp>, delivery_count bigint"
 WINDOW_PARTITIONS = 4
+# What the window count needs of each enriched event, and the parts in which it gets them.
+TIMED_MESSAGES = "msg_partition int, msg_offset bigint, event_time timestamp"
+WINDOW_FEEDS = 8
 
 
 # Inputs -------------------------------------------------------------------
@@ -366,22 +369,28 @@ def written_reports(spark: SparkSession, root: str) -> DataFrame:
 def events_per_window_watermarked(spark: SparkSession, folder: str) -> DataFrame:
     """Closed five-minute windows, as a watermarked stream over the recorded micro-batches writes them.
 
-    Each window is written once, when it closes.  A rerun goes on from the checkpoint.
+    One stream enriches the topic.  A second one counts its events in the order of the recorded
+    batches, many at a time, and drops each as late by the watermark its own batch began with.
+    Each window is written once, when it closes.  A rerun goes on from the checkpoints.
     """
     out = job_dir(spark, "events_per_window_watermarked", folder)
-    offsets = read_batch_offsets(spark, table_path(folder, "batch_offsets"))
-    messages = assign_batches(raw_messages(spark, folder), offsets).dropDuplicates(MESSAGE_KEY)
-    replay.stage_batches(messages, f"{out}/staged")
-    make_folder(spark, f"{out}/topic")
+    messages = streamed_messages(spark, folder, "gps_messages")
+    stream_jobs.await_all(stream_jobs.enrich_stream(messages, f"{out}/enriched", f"{out}/enriching", dedupe=False))
+    events = spark.read.schema(TIMED_MESSAGES).parquet(f"{out}/enriched").dropDuplicates(MESSAGE_KEY)
+    batched = assign_batches(events, read_batch_offsets(spark, table_path(folder, "batch_offsets")))
+    marks = window_ops.batch_groups(window_ops.batch_watermarks(batched), WINDOW_FEEDS)
+    replay.stage_batches(
+        batched.join(marks, "batch_id").select("event_time", "watermark", F.col("group").alias("batch_id")), f"{out}/staged")
+    make_folder(spark, f"{out}/arrived")
     # Only the few open windows are state, so the stream runs with few partitions.
     small = prepare_session(spark.newSession())
     small.conf.set("spark.sql.shuffle.partitions", WINDOW_PARTITIONS)
 
     def start():
-        events = stream_jobs.enriched_stream(read_topic_dump_stream(small, f"{out}/topic/*"), dedupe=False)
-        return stream_jobs.windowed_counts_stream(events, f"{out}/windows", f"{out}/checkpoint", trigger="0 seconds")
+        arriving = small.readStream.schema("event_time timestamp, watermark timestamp").parquet(f"{out}/arrived/*")
+        return stream_jobs.windowed_counts_stream(arriving, f"{out}/windows", f"{out}/checkpoint", trigger="0 seconds")
 
-    replay.feed_stream(spark, f"{out}/staged", f"{out}/topic", start)
+    replay.feed_stream(spark, f"{out}/staged", f"{out}/arrived", start)
     return spark.read.schema(CLOSED_WINDOWS).parquet(f"{out}/windows")
 
 

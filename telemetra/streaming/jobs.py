@@ -22,7 +22,7 @@ from telemetra import defaults
 from telemetra.operators import live as live_ops
 from telemetra.operators.enrich import enrich_events
 from telemetra.operators.parse import parse_dashboard_messages, parse_gps_messages
-from telemetra.operators.windows import events_per_window
+from telemetra.operators.windows import drop_late_events, events_per_window
 from telemetra.schema import MESSAGE_KEY
 from telemetra.streaming.files import batch_folders, committed, remove_folder, write_once
 
@@ -70,8 +70,11 @@ def windowed_counts_stream(events: DataFrame, output: str, checkpoint: str,
                            trigger: str | None = None) -> StreamingQuery:
     """Window counts in append mode: each window is written once, when it closes.
 
-    Events whose window already closed when their batch began are dropped.
+    Events whose window already closed when their batch began are dropped.  A micro-batch may
+    hold several recorded batches: their events then bring the ``watermark`` that theirs began with.
     """
+    if "watermark" in events.columns:
+        events = drop_late_events(events, duration)
     marked = events.withColumn("event_time", F.col("event_time").cast("timestamp")).withWatermark("event_time", delay)
     writer = (
         events_per_window(marked, duration).writeStream.format("parquet")

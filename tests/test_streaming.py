@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from telemetra.operators import windows
 from telemetra.operators.enrich import enrich_events
 from telemetra.operators.parse import parse_gps_messages
-from telemetra.schema import ENRICHED_COLUMNS, topic_dump_schema
+from telemetra.plans import jobs as plans
+from telemetra.schema import ENRICHED_COLUMNS, batch_offsets_schema, topic_dump_schema
+from telemetra.session import job_dir
 from telemetra.sources import read_topic_dump_stream
 from telemetra.streaming import jobs, replay
 from telemetra.streaming.files import make_folder
@@ -226,3 +228,15 @@ def test_fed_batches_survive_a_stop_between_them(spark, scratch):
 def _batch_messages(spark):
     batch = F.when(F.col("msg_offset").isin(BATCHES[0]), 0).when(F.col("msg_offset").isin(BATCHES[1]), 1).otherwise(2)
     return golden_messages(spark).withColumn("batch_id", batch.cast("long"))
+
+
+def test_many_recorded_batches_share_a_micro_batch(spark, scratch):
+    golden_messages(spark).write.parquet(f"{scratch}/gps_messages.parquet")
+    spans = [(batch, 0, batch, batch + 1, None) for batch in range(1, 31)]
+    spark.createDataFrame(spans, batch_offsets_schema()).write.parquet(f"{scratch}/batch_offsets.parquet")
+    counted = plans.events_per_window_watermarked(spark, scratch).collect()
+    expected = windows.closed_window_counts(plans.batched_events(spark, scratch)).collect()
+    assert sorted(map(str, counted)) == sorted(map(str, expected)) and counted
+    assert plans.late_arrivals(spark, scratch).count() > 0
+    taken = os.listdir(f"{job_dir(spark, 'events_per_window_watermarked', scratch)}/checkpoint/sources/0")
+    assert len([name for name in taken if name.isdigit()]) <= 8
