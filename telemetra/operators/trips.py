@@ -96,8 +96,9 @@ def exact_lower_medians(rows: DataFrame, group: str, value: str) -> DataFrame:
     bounds = keyed.groupBy("_group").agg(
         F.count(F.lit(1)).alias("_n"), F.percentile_approx("_value", [0.5 - margin, 0.5 + margin], accuracy).alias("_bounds")
     )
-    # Values below the lower bound share one row per group.
-    bounded = keyed.join(bounds, "_group").filter(F.col("_value") <= F.col("_bounds")[1])
+    # The bounds, one row per group, go to the rows: a join by group would gather a whole group in one
+    # task.  Values below the lower bound share one row per group.
+    bounded = keyed.join(F.broadcast(bounds), "_group").filter(F.col("_value") <= F.col("_bounds")[1])
     near = F.when(F.col("_value") >= F.col("_bounds")[0], F.col("_value"))
     counts = bounded.groupBy("_group", "_n", near.alias("_value")).agg(F.count(F.lit(1)).alias("_copies"))
     so_far = Window.partitionBy("_group").orderBy(F.asc_nulls_first("_value")).rowsBetween(Window.unboundedPreceding, 0)

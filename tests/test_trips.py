@@ -222,3 +222,17 @@ def test_merged_sources_may_lack_columns(spark):
     whole = spark.createDataFrame([("v", None, "2024-01-01T00:00:00"), ("v", 5, "2024-01-01T00:00:00")], "vehicle_id string, speed int, timestamp string")
     rows = history.merge_histories(lacking, whole).collect()
     assert sorted((r.copies, r.speed is None, r.delay_flag, r.eta_minutes) for r in rows) == [(1, False, True, 300.0), (2, True, False, None)]
+
+
+def test_median_does_not_gather_a_group_in_one_task(spark):
+    # Even the bounds of many groups, which Spark would not broadcast by itself, must not make it join by group.
+    rows = spark.range(1000).selectExpr("CAST(id % 2 AS STRING) AS status", "CAST(id AS DOUBLE) AS error")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        medians = trips.exact_lower_medians(rows, "status", "error")
+        plan = medians._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert sorted(tuple(row) for row in medians.collect()) == [("0", 498.0), ("1", 499.0)]
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
