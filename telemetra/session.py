@@ -8,13 +8,15 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC calendar parts and adaptive execution
-# with skew-join splitting.
+# Settings every job relies on: UTC calendar parts, adaptive execution with
+# skew-join splitting, and small splits, since topic dumps are stored in a
+# fraction of the memory that their parsed events take.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "16m",
 }
 
 

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
+from telemetra.plans import jobs
+from telemetra.schema import topic_dump_schema
 from telemetra.session import job_dir, work_root
 
 
@@ -61,3 +65,14 @@ def test_job_folders_differ_by_input_and_run():
     b = _Session({"spark.checkpoint.dir": "/shared", "telemetra.run": "nightly"})
     assert job_dir(b, "job", "/data/x") != job_dir(a, "job", "/data/x")
     assert job_dir(b, "job", "/data/x").startswith("/shared/telemetra/job-")
+
+
+def test_tasks_read_small_parts_of_a_topic(spark, scratch):
+    # Random bytes made up for the test, as they stay as large in the file.
+    rows = [(0, offset, None, os.urandom(1 << 20)) for offset in range(20)]
+    spark.createDataFrame(rows, topic_dump_schema()).coalesce(1).write.parquet(f"{scratch}/gps_messages.parquet")
+    spark.conf.set("spark.sql.files.minPartitionNum", 1)
+    try:
+        assert jobs.raw_messages(spark, scratch).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
